@@ -66,13 +66,21 @@ def spread_pages(pages: DataFrame) -> DataFrame:
 
 
 def _page_records(t: DataFrame, page_reason, n_cols: int) -> DataFrame:
-    """Explode accepted pages into records; a refused page becomes one row without row_no."""
+    """Explode each page into one page row (``row_no`` NULL) followed by its records.
+
+    The page row carries the page's refusal reason (NULL when accepted); only an
+    accepted page contributes records.
+    """
     records = cut_records(F.col("t_cells"), n_cols)
-    refused = F.array(
-        F.struct(F.lit(None).cast("int").alias("row_no"), *[F.lit(None).cast("string").alias(f"cell_{k + 1}") for k in range(n_cols)])
+    page_row = F.array(
+        F.struct(
+            F.lit(None).cast("int").alias("row_no"),
+            *[F.lit(None).cast("string").alias(f"cell_{k + 1}") for k in range(n_cols)],
+        )
     )
     return t.withColumn("page_reason", page_reason).withColumn(
-        "items", F.when(F.col("page_reason").isNull(), records).otherwise(refused)
+        "items",
+        F.concat(page_row, F.when(F.col("page_reason").isNull(), records).otherwise(F.slice(page_row, 1, 0))),
     )
 
 
@@ -82,10 +90,11 @@ def rate_page_records(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     A page is accepted when its status is 200, the ``cur`` parameter of its url
     (trimmed) is a catalog id, and it has an archive table (the first ``<table>``
     with class ``karramba``) that holds no nested table and a multiple of four
-    cells. A refused page gives one row with ``row_no`` NULL and the first reason
-    of ``status, unknown_currency, no_table, nested_table, ragged``. Records of an
-    accepted page are refused as ``bad_date`` or else ``bad_number`` (nominal not
-    a positive integer, or rate or change not a number).
+    cells. Every page gives one page row (``row_no`` NULL) whose reason is NULL
+    when accepted, else the first of ``status, unknown_currency, no_table,
+    nested_table, ragged``. Records of an accepted page follow, refused as
+    ``bad_date`` or else ``bad_number`` (nominal not a positive integer, or rate
+    or change not a number).
 
     Pages landed twice are not de-duplicated here; see ``extract_rates``.
     """
@@ -126,7 +135,7 @@ def rate_page_records(pages: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col("nominal").isNull() | (F.col("nominal") <= 0) | F.col("rate").isNull() | F.col("daily_change").isNull()
     )
     reason = (
-        F.when(F.col("page_reason").isNotNull(), F.col("page_reason"))
+        F.when(F.col("row_no").isNull(), F.col("page_reason"))
         .when(F.col("rate_date").isNull(), "bad_date")
         .when(bad_number, "bad_number")
     )
@@ -138,7 +147,12 @@ EXTRACTED_RATE_COLUMNS = ["page_id", "row_no", "fetched_at", "currency", "rate_d
 
 def accepted_rates(records: DataFrame) -> DataFrame:
     """Accepted quote rows of ``rate_page_records``; pages landed twice still appear twice."""
-    return records.where(F.col("reason").isNull())
+    return records.where(F.col("row_no").isNotNull() & F.col("reason").isNull())
+
+
+def page_outcomes(records: DataFrame) -> DataFrame:
+    """The page rows of a ``*_page_records`` frame, one per page_id; reason NULL when accepted."""
+    return records.where(F.col("row_no").isNull()).drop("row_no").dropDuplicates(["page_id"])
 
 
 def extract_rates(pages: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -211,7 +225,8 @@ def extract_directory(pages: DataFrame) -> DataFrame:
     Every record is kept, several per multi-currency country and repeats on one
     page included; one row per (page_id, row_no).
     """
-    rows = directory_page_records(pages).where(F.col("reason").isNull()).select(*DIRECTORY_ROW_COLUMNS)
+    rows = directory_page_records(pages).where(F.col("row_no").isNotNull() & F.col("reason").isNull())
+    rows = rows.select(*DIRECTORY_ROW_COLUMNS)
     return rows.dropDuplicates(["page_id", "row_no"])
 
 
