@@ -23,10 +23,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# White space for trimming: the Unicode White_Space property (which includes
-# U+00A0 and tabs) plus the four ASCII separators U+001C-U+001F.
-_WS = r"[\p{IsWhite_Space}\x{1C}-\x{1F}]"
-TRIM_PATTERN = rf"^{_WS}+|{_WS}+$"
+# White space for trimming: the Unicode White_Space characters (tab to carriage
+# return, space, U+0085, U+00A0, U+1680, U+2000-U+200A, U+2028, U+2029, U+202F,
+# U+205F, U+3000) plus the four ASCII separators U+001C-U+001F.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Markup that is never part of the document's tables.
 NON_CONTENT_PATTERN = (
@@ -69,7 +73,7 @@ def table_start_pattern(css_class: str | None) -> str:
 
 def trim_unicode(c: Column) -> Column:
     """Strip leading and trailing Unicode white space (NBSP and tabs included)."""
-    return F.regexp_replace(c, TRIM_PATTERN, "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def _code_point_to_char(entity: Column) -> Column:
@@ -94,8 +98,14 @@ def decode_entities(c: Column) -> Column:
 
 
 def clean_text(c: Column) -> Column:
-    """Cell text as a reader sees it: tags removed, entities decoded, ends trimmed."""
-    return trim_unicode(decode_entities(F.regexp_replace(c, TAG_PATTERN, "")))
+    """Cell text as a reader sees it: tags removed, entities decoded, ends trimmed.
+
+    Most cells hold neither markup nor entities, so both steps are skipped
+    unless a ``<`` or ``&`` is present.
+    """
+    untagged = F.when(c.contains("<"), F.regexp_replace(c, TAG_PATTERN, "")).otherwise(c)
+    decoded = F.when(untagged.contains("&"), decode_entities(untagged)).otherwise(untagged)
+    return trim_unicode(decoded)
 
 
 def computed_once(df: DataFrame, keep: list[str], computed: dict[str, Column]) -> DataFrame:
