@@ -21,6 +21,24 @@ from ratelens.plans.pipeline import BACKFILL_END, BACKFILL_START, RatePipeline
 from ratelens.sources.inputs import read_pages as _read_pages
 from ratelens.sources.store import TableStore
 
+# Reference SQL (DuckDB dialect, landed tables as views) for the scans and the
+# url lookup; the tests compare the Spark jobs with it.
+
+CATALOG_SQL = "SELECT currency_id, currency FROM quote_currencies"
+
+RATE_PAGES_SQL = "SELECT page_id, request_id, url, status, html, fetched_at FROM rate_pages"
+
+STORED_QUOTES_SQL = "SELECT currency, rate_date, nominal, rate, daily_change FROM stored_quotes"
+
+PAGE_CURRENCY_NAMES_SQL = """
+WITH p AS (
+  SELECT DISTINCT page_id,
+    CASE WHEN regexp_matches(url, '[?&]cur=') THEN trim(regexp_extract(url, '[?&]cur=([^&#]*)', 1)) END AS currency_id
+  FROM rate_pages
+)
+SELECT p.page_id, p.currency_id, c.currency FROM p LEFT JOIN quote_currencies c USING (currency_id)
+"""
+
 
 def ingest_rates_job(spark: SparkSession, pages: DataFrame, catalog: DataFrame, stored: DataFrame, store: TableStore) -> DataFrame:
     """Landed rate pages to an updated stored rates table.

@@ -7,6 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ratelens.operators import reports as R
 from ratelens.plans.pipeline import RatePipeline
 
+# Reference SQL (DuckDB dialect): page ids landed more than once and whether the
+# copies are identical in every column.
+LANDED_PAGE_COPIES_SQL = """
+SELECT page_id, count(*) AS copies,
+  count(DISTINCT {'request_id': request_id, 'url': url, 'status': status, 'html': html, 'fetched_at': fetched_at}) = 1
+    AS identical
+FROM rate_pages GROUP BY page_id HAVING count(*) >= 2
+"""
+
 
 def landing_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return R.landing_duplicates(RatePipeline(spark, folder).landed.rate_pages)

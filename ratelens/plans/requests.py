@@ -13,6 +13,96 @@ from ratelens.operators import reports as R
 from ratelens.operators import requests as Q
 from ratelens.plans.pipeline import ANCHOR, BACKFILL_END, BACKFILL_START, RatePipeline
 
+# Reference SQL (DuckDB dialect, landed tables as views) stating what the request
+# checks return; the tests compare the Spark jobs with it.
+
+TWO_YEARS_AFTER_START_SQL = (
+    "(make_date(year(start_date) + 2, month(start_date), 1) + CAST(day(start_date) - 1 AS INTEGER))"
+)
+TWO_YEARS_BEFORE_END_SQL = "(make_date(year(end_date) - 2, month(end_date), 1) + CAST(day(end_date) - 1 AS INTEGER))"
+
+FETCH_REQUEST_REASONS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT request_id, trim(currency_id) AS currency_id, start_date, end_date FROM fetch_requests
+)
+SELECT request_id, currency_id, start_date, end_date,
+  CASE
+    WHEN start_date IS NULL OR end_date IS NULL THEN 'null_date'
+    WHEN currency_id NOT IN (SELECT currency_id FROM quote_currencies) THEN 'unknown_currency'
+    WHEN start_date > end_date THEN 'start_after_end'
+    WHEN end_date > {TWO_YEARS_AFTER_START_SQL} THEN 'over_two_years'
+  END AS reason
+FROM r
+"""
+
+REPAIRED_WINDOWS_SQL = f"""
+WITH r AS (SELECT DISTINCT request_id, start_date, end_date FROM fetch_requests)
+SELECT request_id, 'start' AS keep, start_date,
+  CASE
+    WHEN start_date IS NULL OR end_date IS NULL THEN end_date
+    WHEN start_date > end_date THEN start_date + 1
+    WHEN end_date > {TWO_YEARS_AFTER_START_SQL} THEN {TWO_YEARS_AFTER_START_SQL}
+    ELSE end_date
+  END AS end_date
+FROM r
+UNION ALL
+SELECT request_id, 'end' AS keep,
+  CASE
+    WHEN start_date IS NULL OR end_date IS NULL OR start_date > end_date THEN start_date
+    WHEN start_date < {TWO_YEARS_BEFORE_END_SQL} THEN {TWO_YEARS_BEFORE_END_SQL}
+    ELSE start_date
+  END AS start_date,
+  CASE WHEN start_date > end_date THEN start_date + 1 ELSE end_date END AS end_date
+FROM r
+"""
+
+ARCHIVE_URL_SQL = (
+    "'https://kursarchiv.example.test/rates/archive?src=7301&pv=1&cur=' || {cur}"
+    " || '&bd=' || strftime({s}, '%d') || '&bm=' || strftime({s}, '%m') || '&by=' || strftime({s}, '%Y')"
+    " || '&ed=' || strftime({e}, '%d') || '&em=' || strftime({e}, '%m') || '&ey=' || strftime({e}, '%Y') || '#archive'"
+)
+
+REQUEST_FETCH_URLS_SQL = f"""
+WITH v AS ({FETCH_REQUEST_REASONS_SQL}),
+w AS (
+  SELECT request_id, currency_id, start_date,
+    CASE
+      WHEN start_date > end_date THEN start_date + 1
+      WHEN end_date > {TWO_YEARS_AFTER_START_SQL} THEN {TWO_YEARS_AFTER_START_SQL}
+      ELSE end_date
+    END AS end_date
+  FROM v WHERE reason IS NULL OR reason IN ('start_after_end', 'over_two_years')
+)
+SELECT request_id, currency_id, start_date, end_date,
+  {ARCHIVE_URL_SQL.format(cur="currency_id", s="start_date", e="end_date")} AS url
+FROM w
+"""
+
+BACKFILL_FETCH_URLS_SQL = f"""
+WITH w AS (
+  SELECT currency_id, currency, 'baseline' AS "window", DATE '2022-02-01' AS start_date,
+    DATE '2022-02-01' + 365 AS end_date FROM quote_currencies
+  UNION ALL
+  SELECT currency_id, currency, 'backfill', DATE '2022-02-01', DATE '2024-02-01' FROM quote_currencies
+)
+SELECT currency_id, currency, "window", start_date, end_date,
+  {ARCHIVE_URL_SQL.format(cur="currency_id", s="start_date", e="end_date")} AS url
+FROM w
+"""
+
+URL_CURRENCY_ID_SQL = "CASE WHEN regexp_matches(url, '[?&]cur=') THEN trim(regexp_extract(url, '[?&]cur=([^&#]*)', 1)) END"
+
+REQUEST_FETCH_WASTE_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT page_id, request_id, status, {URL_CURRENCY_ID_SQL} AS cur
+  FROM rate_pages WHERE request_id IS NOT NULL
+)
+SELECT request_id, count(DISTINCT page_id) AS pages, count(DISTINCT cur) AS currencies,
+  count(DISTINCT page_id) - count(DISTINCT cur) AS redundant,
+  CAST(sum(CASE WHEN status IS NULL OR status <> 200 THEN 1 ELSE 0 END) AS BIGINT) AS failed
+FROM p GROUP BY request_id
+"""
+
 
 def validate_fetch_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Every form request with its reason; invalid ones are committed to a quarantine table."""
