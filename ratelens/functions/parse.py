@@ -38,7 +38,12 @@ def parse_integer(text: Column) -> Column:
 
 
 def url_query_param(url: Column, name: str) -> Column:
-    """Value of a url query parameter, trimmed of white space; NULL when absent."""
+    """Value of a url query parameter (first occurrence), trimmed of white space; NULL when absent.
+
+    Read with a pattern over the query part rather than a URI parser, so a url
+    with stray spaces around a value still yields it.
+    """
     from ratelens.functions.html import trim_unicode
 
-    return trim_unicode(F.try_parse_url(url, F.lit("QUERY"), F.lit(name)))
+    pattern = rf"^[^?#]*\?(?:[^#]*?&)?\Q{name}\E=([^&#]*)"
+    return F.when(url.rlike(pattern), trim_unicode(F.regexp_extract(url, pattern, 1)))

@@ -74,6 +74,17 @@ def upsert_baselines(target: DataFrame, batch: DataFrame, outcome_col: str | Non
     )
 
 
+def ensure_baselines(stored: DataFrame, rates: DataFrame, directory_rows: DataFrame, anchor) -> DataFrame:
+    """Stored baselines when any row exists, whatever anchor they came from; else fresh ones.
+
+    Fresh baselines are the first quotes of ``anchor`` fanned out over
+    ``directory_rows`` (every row, several per multi-currency country).
+    """
+    if not stored.isEmpty():
+        return conform_baselines(stored)
+    return conform_baselines(baseline_batch(first_quote(rates, anchor), directory_rows))
+
+
 def latest_baselines(baselines: DataFrame) -> DataFrame:
     """One row per (country, currency): the one with the greatest baseline_date.
 
@@ -130,6 +141,23 @@ def compute_relative_change(rates: DataFrame, baselines: DataFrame, start=None,
     return with_relative_change(attach_baseline(r, baselines))
 
 
+def upsert_relative_change(target: DataFrame, batch: DataFrame, outcome_col: str | None = None) -> DataFrame:
+    """Merge relative change rows on (country, currency, rate_date), comparing only the change.
+
+    A matched row takes the batch rate and change only when the change differs,
+    so a rate-only correction (as under a zero baseline) keeps the stored rate.
+    """
+    conform = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.RELATIVE_CHANGE.fields]
+    return upsert(
+        target.select(*conform),
+        batch.select(*conform),
+        schemas.RELATIVE_CHANGE_KEY,
+        compare=["rel_change"],
+        update=["rate", "rel_change"],
+        outcome_col=outcome_col,
+    )
+
+
 def per_unit_relative_change(rates: DataFrame, fanned_first_quotes: DataFrame, start, end) -> DataFrame:
     """Relative change on the rate per single unit, so a change of nominal is not a move.
 

@@ -1,0 +1,58 @@
+"""Column steps applied to whole tables: fitting a schema, cleaning and parsing cell texts."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ratelens.functions.html import clean_text
+from ratelens.functions.parse import parse_date, parse_decimal, parse_integer
+from ratelens.functions.windows import BASELINE_WINDOW_DAYS, baseline_window_end
+
+
+def conform(df: DataFrame, schema: T.StructType, renames: dict[str, str] | None = None) -> DataFrame:
+    """Fit df to a table schema: rename, then select, order and type its columns by name.
+
+    Columns the schema lacks are dropped; schema columns df lacks are added as NULL.
+    """
+    if renames:
+        df = df.withColumnsRenamed(renames)
+    have = set(df.columns)
+    return df.select(
+        *[
+            (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
+def _apply(df: DataFrame, cols: Sequence[str], fn) -> DataFrame:
+    return df.withColumns({c: fn(F.col(c)) for c in cols})
+
+
+def clean_cells(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Replace each named column by its cleaned text (tags removed, entities decoded, trimmed)."""
+    return _apply(df, cols, clean_text)
+
+
+def normalize_dates(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Parse day.month.year texts into dates; malformed or impossible dates become NULL."""
+    return _apply(df, cols, parse_date)
+
+
+def normalize_decimals(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Parse decimal-comma (or dot) texts with optional sign and digit groups; else NULL."""
+    return _apply(df, cols, parse_decimal)
+
+
+def normalize_integers(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Parse all-digit texts into 32-bit integers, leading zeros dropped; else NULL."""
+    return _apply(df, cols, parse_integer)
+
+
+def baseline_window(df: DataFrame, anchor_col: str = "anchor", days: int = BASELINE_WINDOW_DAYS) -> DataFrame:
+    """Add ``window_end`` = anchor + 365 days (a fixed number of days, not a calendar year)."""
+    return df.withColumn("window_end", baseline_window_end(F.col(anchor_col), days))

@@ -24,6 +24,16 @@ PAGE_REASONS = ["status", "unknown_currency", "no_table", "nested_table", "ragge
 RECORD_REASONS = ["bad_date", "bad_number"]
 
 
+def attach_currency_name(df: DataFrame, catalog: DataFrame, url_col: str = "url") -> DataFrame:
+    """Add ``currency_id`` (the url's trimmed ``cur`` parameter) and its catalog ``currency``.
+
+    Unknown or missing ids keep a NULL currency, so misses stay visible.
+    """
+    cat = small_dimension(catalog.select("currency_id", "currency"))
+    with_id = df.withColumn("currency_id", url_query_param(F.col(url_col), "cur"))
+    return with_id.join(cat, "currency_id", "left")
+
+
 def extract_table_rows(pages: DataFrame, n_cols: int = RATE_COLUMNS, css_class: str | None = ARCHIVE_CLASS) -> DataFrame:
     """Cut each page's first matching table into records of n_cols cleaned cell texts.
 

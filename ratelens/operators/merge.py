@@ -58,14 +58,19 @@ def upsert(
     compare: Sequence[str],
     update: Sequence[str] | None = None,
     outcome_col: str | None = None,
+    order_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Insert new keys, replace a matched row only when a compared column differs, never delete.
 
-    ``batch`` must hold one row per key (see ``last_write_wins``). ``update``
-    names the columns a changed row takes from the batch (default: every
-    non-key column). The output has the target's columns, one row per key in
-    either side, plus ``outcome_col`` when given.
+    ``batch`` must hold one row per key, or name ``order_by`` columns so that
+    repeated keys are first reduced to their last row (``last_write_wins``),
+    as applying them one by one would. ``update`` names the columns a changed
+    row takes from the batch (default: every non-key column). The output has
+    the target's columns, one row per key in either side, plus ``outcome_col``
+    when given.
     """
+    if order_by:
+        batch = last_write_wins(batch, keys, order_by)
     value_cols = [c for c in target.columns if c not in keys]
     update = list(value_cols if update is None else update)
     t = target.select(*keys, *[F.col(c).alias(f"_t_{c}") for c in value_cols], F.lit(True).alias("_in_t"))

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelens.functions.html import trim_unicode
-from ratelens.functions.windows import MAX_SPAN_YEARS, archive_url, as_date, clamp_window, shift_years
+from ratelens.functions.windows import (
+    ARCHIVE_URL_TEMPLATE,
+    MAX_SPAN_YEARS,
+    archive_url,
+    as_date,
+    clamp_window,
+    shift_years,
+)
 from ratelens.operators.joins import small_dimension
 
 FETCH_REASONS = ["null_date", "unknown_currency", "start_after_end", "over_two_years"]
@@ -68,7 +75,9 @@ def request_fetch_plan(validated: DataFrame) -> DataFrame:
     return fixed.withColumn("url", archive_url(F.col("currency_id"), F.col("start_date"), F.col("end_date")))
 
 
-def plan_requests(catalog: DataFrame, windows: Sequence[tuple[str, object, object]]) -> DataFrame:
+def plan_requests(
+    catalog: DataFrame, windows: Sequence[tuple[str, object, object]], url_template: str = ARCHIVE_URL_TEMPLATE
+) -> DataFrame:
     """One archive url per catalog currency and named window ``(name, start, end)``.
 
     The windows are a short fixed list, so each catalog row is expanded by a
@@ -82,7 +91,7 @@ def plan_requests(catalog: DataFrame, windows: Sequence[tuple[str, object, objec
         ]
     )
     out = catalog.select("currency_id", "currency", F.inline(w))
-    return out.withColumn("url", archive_url(F.col("currency_id"), F.col("start_date"), F.col("end_date")))
+    return out.withColumn("url", archive_url(F.col("currency_id"), F.col("start_date"), F.col("end_date"), url_template))
 
 
 def validate_compare_requests(requests: DataFrame, directory_rows: DataFrame) -> DataFrame:

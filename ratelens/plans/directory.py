@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,21 +10,15 @@ from ratelens.operators import extract as X
 from ratelens.operators import reports as R
 from ratelens.operators.compare import multi_currency_countries as _multi
 from ratelens.operators.matching import fuzzy_currency_matches
-from ratelens.operators.merge import last_write_wins, upsert
+from ratelens.operators.directory import DIRECTORY_ORDER, last_row_per_country
+from ratelens.operators.directory import upsert_directory as _upsert_directory
+from ratelens.operators.merge import last_write_wins
 from ratelens.plans.pipeline import RatePipeline
 from ratelens.sources.store import TableStore
 
-DIRECTORY_ORDER = ["fetched_at", "page_id", "row_no"]
-DIRECTORY_VALUES = ["currency", "alpha_code", "numeric_code"]
 # Pages fetched before this instant form the older stored directory in the
 # directory upsert report; later pages are the batch merged into it.
-DIRECTORY_SPLIT = dt.datetime(2020, 1, 1)
-
-
-def last_row_per_country(rows: DataFrame) -> DataFrame:
-    """The directory with one row per country: its last row by (fetched_at, page_id, row_no)."""
-    r = last_write_wins(rows.select("country", *DIRECTORY_VALUES, *DIRECTORY_ORDER), ["country"], DIRECTORY_ORDER)
-    return r.select(*[F.col(f.name).cast(f.dataType) for f in schemas.DIRECTORY.fields])
+DIRECTORY_SPLIT = "2020-01-01 00:00:00"
 
 
 def sync_directory_job(pages: DataFrame, target: DataFrame, store: TableStore) -> DataFrame:
@@ -39,8 +31,7 @@ def sync_directory_job(pages: DataFrame, target: DataFrame, store: TableStore) -
     records = store.write("directory_records", X.directory_page_records(pages))
     store.write("directory_rejects", X.rejects_of(records))
     rows = records.where(F.col("row_no").isNotNull() & F.col("reason").isNull())
-    merged = upsert(target, last_row_per_country(rows), schemas.DIRECTORY_KEY, compare=DIRECTORY_VALUES)
-    return store.write("directory", merged)
+    return store.write("directory", _upsert_directory(target, rows))
 
 
 def sync_directory(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,8 +62,7 @@ def upsert_directory(spark: SparkSession, folder: str) -> DataFrame:
     rows = RatePipeline(spark, folder).directory_rows
     split = F.lit(DIRECTORY_SPLIT).cast("timestamp")
     target = last_row_per_country(rows.where(F.col("fetched_at") < split))
-    batch = last_row_per_country(rows.where(F.col("fetched_at") >= split))
-    return upsert(target, batch, schemas.DIRECTORY_KEY, compare=DIRECTORY_VALUES, outcome_col="outcome")
+    return _upsert_directory(target, rows.where(F.col("fetched_at") >= split), outcome_col="outcome")
 
 
 def directory_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,0 +1,71 @@
+"""Jobs over DataFrames: backfill, country refresh and comparison.
+
+These compose the operators for callers that already hold the tables (for
+example read from their own catalog); the folder-level jobs in the sibling
+modules build the same tables from a landing folder.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ratelens import schemas
+from ratelens.operators import baselines as B
+from ratelens.operators import compare as C
+from ratelens.sources.store import TableStore
+
+
+def backfill_relative_change(
+    stored: DataFrame, rates: DataFrame, baselines: DataFrame, start, end, store: TableStore | None = None
+) -> DataFrame:
+    """Relative change of every quote in [start, end] against the latest baselines, upserted into ``stored``.
+
+    The merge compares only the change (see ``upsert_relative_change``). When a
+    store is given the result is committed as a new ``relative_change`` version.
+    """
+    fresh = B.compute_relative_change(rates, B.latest_baselines(baselines), start, end)
+    merged = B.upsert_relative_change(stored, fresh)
+    return store.write("relative_change", merged) if store is not None else merged
+
+
+def _names(countries: Sequence[str] | DataFrame, spark) -> DataFrame:
+    if isinstance(countries, DataFrame):
+        return countries.select("country").distinct()
+    return spark.createDataFrame([(c,) for c in dict.fromkeys(countries)], "country string")
+
+
+def refresh_countries(
+    stored: DataFrame,
+    rates: DataFrame,
+    baselines: DataFrame,
+    countries: Sequence[str] | DataFrame,
+    start,
+    end,
+    store: TableStore | None = None,
+) -> DataFrame:
+    """Recompute relative change for the chosen countries' currencies only.
+
+    The currencies are those the baselines pair with a chosen country; every
+    country sharing one of them is recomputed too, since they share its quotes.
+    Each currency is handled once however many chosen countries use it.
+    """
+    spark = rates.sparkSession
+    chosen = _names(countries, spark)
+    currencies = baselines.join(chosen, "country", "left_semi").select("currency").distinct()
+    r = rates.join(currencies, "currency", "left_semi")
+    return backfill_relative_change(stored, r, baselines, start, end, store)
+
+
+def compare_countries(rel: DataFrame, countries: Sequence[str], start, end) -> DataFrame:
+    """The chart matrix: one row per date in [start, end], one column per chosen country."""
+    names = _names(countries, rel.sparkSession)
+    series = C.country_series(rel, names, start, end)
+    return C.pivot_by_country(series, list(dict.fromkeys(countries)))
+
+
+def as_relative_change_table(df: DataFrame) -> DataFrame:
+    """Exactly the stored relative change columns, typed."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.RELATIVE_CHANGE.fields])

@@ -49,6 +49,23 @@ def read_pages(spark: SparkSession, folder: str, name: str = "rate_pages") -> Da
     return read_landed(spark, folder, name)
 
 
+def read_page_files(spark: SparkSession, path: str, charset: str = "UTF-8", glob: str = "*.html") -> DataFrame:
+    """Raw page files landed as individual files, as (page_id, url, html, fetched_at).
+
+    ``url`` is the file path, ``fetched_at`` its modification time and
+    ``page_id`` a stable hash of the path. Bytes are decoded with ``charset``
+    (Spark's ``decode`` accepts the standard Unicode charsets and ISO-8859-1; a
+    legacy code page such as windows-1251 needs ``spark.sql.legacy.javaCharsets``).
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
+    return files.select(
+        F.xxhash64("path").alias("page_id"),
+        F.col("path").alias("url"),
+        F.decode("content", charset).alias("html"),
+        F.col("modificationTime").cast("timestamp").alias("fetched_at"),
+    )
+
+
 class LandedTables:
     """The landed tables of one folder, each read lazily with its declared schema."""
 
