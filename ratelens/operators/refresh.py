@@ -75,7 +75,7 @@ def replay(start: DataFrame, offers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     s = start.select(
         *KEY, "rate", "rel_change",
-        F.lit(0).alias("_phase"), F.lit(None).cast("timestamp").alias("requested_at"), F.lit(None).cast("long").alias("request_id"),
+        F.lit(0).alias("_phase"), F.lit(None).cast("timestamp_ntz").alias("requested_at"), F.lit(None).cast("long").alias("request_id"),
     )
     o = offers.select(*KEY, "rate", "rel_change", F.lit(1).alias("_phase"), "requested_at", "request_id")
     allo = s.unionByName(o).withColumn("_seq", F.struct("_phase", "requested_at", "request_id"))

@@ -60,7 +60,7 @@ def last_write_wins_query(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_directory(spark: SparkSession, folder: str) -> DataFrame:
     """Pages from 2020 on merged into the directory built from earlier pages, with outcomes."""
     rows = RatePipeline(spark, folder).directory_rows
-    split = F.lit(DIRECTORY_SPLIT).cast("timestamp")
+    split = F.lit(DIRECTORY_SPLIT).cast("timestamp_ntz")
     target = last_row_per_country(rows.where(F.col("fetched_at") < split))
     return _upsert_directory(target, rows.where(F.col("fetched_at") >= split), outcome_col="outcome")
 

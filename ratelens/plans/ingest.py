@@ -231,7 +231,7 @@ def ingest_rates_resume_job(
     stop during a commit leaves the previous version complete. ``stop_after``
     stops after that many batches (for restarts).
     """
-    state_schema = "currency string, rate_date date, nominal int, rate double, daily_change double, fetched_at timestamp, page_id bigint, row_no int"
+    state_schema = "currency string, rate_date date, nominal int, rate double, daily_change double, fetched_at timestamp_ntz, page_id bigint, row_no int"
     batches = 0
     while stop_after is None or batches < stop_after:
         meta = store.metadata("rate_state")

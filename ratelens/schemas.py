@@ -12,7 +12,7 @@ _S, _D, _I, _L, _F, _TS, _B = (
     T.IntegerType(),
     T.LongType(),
     T.DoubleType(),
-    T.TimestampType(),
+    T.TimestampNTZType(),
     T.BooleanType(),
 )
 

@@ -23,8 +23,9 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema.
 
     Parquet columns are matched by name; a column present in the schema but of
-    another type fails the read rather than silently yielding NULLs, and a
-    timestamp stored without a time zone is read as a UTC timestamp.
+    another type fails the read rather than silently yielding NULLs. Fetch and
+    request times are kept as stored, without a time zone (``TIMESTAMP_NTZ``),
+    so results do not depend on the session's time zone.
     """
     schema = schemas.LANDED[name]
     path = table_path(folder, name)
@@ -36,7 +37,7 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     for f in schema.fields:
         src = actual[f.name]
         same_kind = src == f.dataType or (
-            src.typeName() in ("timestamp", "timestamp_ntz") and f.dataType.typeName() == "timestamp"
+            src.typeName() in ("timestamp", "timestamp_ntz") and f.dataType.typeName() in ("timestamp", "timestamp_ntz")
         )
         if not same_kind:
             raise ValueError(f"{path}: column {f.name} is {src.simpleString()}, expected {f.dataType.simpleString()}")
@@ -62,7 +63,7 @@ def read_page_files(spark: SparkSession, path: str, charset: str = "UTF-8", glob
         F.xxhash64("path").alias("page_id"),
         F.col("path").alias("url"),
         F.decode("content", charset).alias("html"),
-        F.col("modificationTime").cast("timestamp").alias("fetched_at"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
     )
 
 

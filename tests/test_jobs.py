@@ -32,7 +32,7 @@ def test_replay_matches_sequential_upserts(spark):
     start = spark.createDataFrame(start_rows, schemas.RELATIVE_CHANGE)
     off = spark.createDataFrame(
         offers,
-        "request_id long, requested_at timestamp, country string, currency string, rate_date date, rate double, rel_change double",
+        "request_id long, requested_at timestamp_ntz, country string, currency string, rate_date date, rate double, rel_change double",
     )
     final, log = replay(start, off)
 

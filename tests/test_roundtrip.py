@@ -41,7 +41,7 @@ def _render_pages(quotes):
         F.concat(F.lit("https://example.test/archive?cur="), F.col("currency_id")).alias("url"),
         F.lit(200).alias("status"),
         html.alias("html"),
-        F.lit("2024-01-01 00:00:00").cast("timestamp").alias("fetched_at"),
+        F.lit("2024-01-01 00:00:00").cast("timestamp_ntz").alias("fetched_at"),
     )
 
 
