@@ -30,13 +30,19 @@ DIRECTORY_STATE = schemas.EXTRACTED_DIRECTORY
 
 
 def landed_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A landed table of ``folder`` read as a stream of appended files, with its declared schema."""
-    return (
-        spark.readStream.schema(schemas.LANDED[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    """A landed table of ``folder`` read as a stream of appended files, with its declared schema.
+
+    The table is either one file ``<name>.parquet`` or a folder of that name
+    into which files are appended; each micro-batch takes ``files_per_batch``
+    new files, oldest first.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schemas.LANDED[name]).option("maxFilesPerTrigger", files_per_batch)
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        return reader.parquet(path.toString())
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def _last_batch(store: TableStore, table: str) -> int:
