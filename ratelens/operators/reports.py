@@ -264,3 +264,41 @@ def quote_keys(quotes: DataFrame) -> DataFrame:
     return per_day.groupBy("currency").agg(
         F.count(F.lit(1)).alias("quote_days"), F.sum("_rows").cast("long").alias("rows")
     )
+
+
+def monthly_rates(rates: DataFrame) -> DataFrame:
+    """Per currency and calendar month: open, high, low and close of the rate per unit, and quotes.
+
+    The rate per unit is rate / nominal, so a change of the quoted nominal does
+    not show as a jump. Open and close are the first and last quote days of the
+    month. One aggregate per (currency, month), combined map-side.
+    """
+    unit = (F.col("rate") / F.col("nominal")).alias("unit_rate")
+    r = rates.where(F.col("nominal") > 0).select("currency", F.trunc("rate_date", "month").alias("month"), "rate_date", unit)
+    agg = r.groupBy("currency", "month").agg(
+        F.min(F.struct("rate_date", "unit_rate")).alias("_open"),
+        F.max(F.struct("rate_date", "unit_rate")).alias("_close"),
+        F.max("unit_rate").alias("high"),
+        F.min("unit_rate").alias("low"),
+        F.count(F.lit(1)).alias("quotes"),
+    )
+    return agg.select(
+        "currency", "month", F.col("_open.unit_rate").alias("open"), "high", "low",
+        F.col("_close.unit_rate").alias("close"), "quotes",
+    )
+
+
+def rejects_by_day(records: DataFrame) -> DataFrame:
+    """Per fetch day and refusal reason: how many pages and how many records extraction refused.
+
+    ``records`` is ``rate_page_records`` output. Page-level reasons count pages,
+    record-level reasons count records; pages landed twice count once.
+    """
+    refused = records.where(F.col("reason").isNotNull()).select(
+        F.to_date("fetched_at").alias("fetch_day"), "reason", "page_id", "row_no"
+    ).dropDuplicates(["page_id", "row_no"])
+    agg = refused.groupBy("fetch_day", "reason").agg(
+        F.countDistinct("page_id").alias("pages"),
+        F.sum(F.when(F.col("row_no").isNotNull(), 1).otherwise(0)).cast("long").alias("records"),
+    )
+    return agg.select("fetch_day", "reason", "pages", "records")

@@ -43,3 +43,11 @@ def daily_change_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_quote_keys(spark: SparkSession, folder: str) -> DataFrame:
     return R.quote_keys(RatePipeline(spark, folder).extracted)
+
+
+def monthly_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return R.monthly_rates(RatePipeline(spark, folder).rates)
+
+
+def rejects_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return R.rejects_by_day(RatePipeline(spark, folder).rate_records)

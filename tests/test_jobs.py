@@ -120,3 +120,29 @@ def test_filters_reach_the_scan(spark, data_dir):
     plan = _plan(filter_dates(t.stored_quotes, "2023-01-01", "2023-12-31").where(F.col("currency") == "x"))
     pushed = plan.split("PushedFilters: [")[1].split("]")[0]
     assert "GreaterThanOrEqual(rate_date,2023-01-01)" in pushed
+
+
+def test_monthly_rates_match_pandas(spark, data_dir):
+    from ratelens.plans import reports
+
+    folder = f"{data_dir}/odd"
+    rates = ingest.ingest_rates(spark, folder).toPandas()
+    rates = rates[rates.nominal > 0].copy()
+    rates["unit"] = rates.rate / rates.nominal
+    rates["month"] = rates.rate_date.map(lambda d: d.replace(day=1))
+    rates = rates.sort_values("rate_date")
+    want = {}
+    for (cur, month), g in rates.groupby(["currency", "month"]):
+        want[(cur, month)] = (g.unit.iloc[0], g.unit.max(), g.unit.min(), g.unit.iloc[-1], len(g))
+    got = {(r.currency, r.month): (r.open, r.high, r.low, r.close, r.quotes) for r in reports.monthly_rates(spark, folder).collect()}
+    assert got == want
+
+
+def test_rejects_by_day_totals_equal_rejects(spark, data_dir):
+    from ratelens.plans import reports
+
+    folder = f"{data_dir}/odd"
+    by_day = reports.rejects_by_day(spark, folder).collect()
+    rejects = ingest.extraction_rejects(spark, folder).collect()
+    assert sum(r.pages for r in by_day if r.reason not in ("bad_date", "bad_number")) == sum(1 for r in rejects if r.row_no is None)
+    assert sum(r.records for r in by_day) == sum(1 for r in rejects if r.row_no is not None)
