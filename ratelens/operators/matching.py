@@ -11,7 +11,9 @@ names only meet when they share one.
   a key (the symmetric-deletion trick), so equal keys give every candidate
   within edit distance 1 and nothing further apart survives the check.
 * ``extra_word``: the normalized name with one whole word removed, met against
-  the other side's full normalized name.
+  the other side's full normalized name. Only names of three or more words
+  drop a word, so what remains still has a qualifier and a unit: a bare
+  unit name ("lei") never matches every qualified one ("X lei").
 
 Candidates are confirmed with ``levenshtein`` on the normalized names. Each
 directory name keeps its best catalog match (normalized before one_edit before
@@ -45,7 +47,7 @@ def _word_drop_keys(norm: Column) -> Column:
     words = F.split(norm, " ")
     k = F.size(words)
     return F.when(
-        k >= 2,
+        k >= 3,
         F.transform(
             F.sequence(F.lit(0), k - 1),
             lambda i: F.array_join(F.filter(words, lambda _, j: j != i), " "),
