@@ -92,3 +92,19 @@ def replay(start: DataFrame, offers: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("_pos") == 1, "inserted").otherwise("updated").alias("outcome"),
     )
     return final, log
+
+
+def table_after_request(start: DataFrame, log: DataFrame, requested_at, request_id: int) -> DataFrame:
+    """The relative change table as it stood right after one request of a replay.
+
+    The starting table overlaid with every change-log entry of requests up to
+    and including the given one in (requested_at, request_id) order; each key
+    takes its latest entry.
+    """
+    cutoff = F.struct(F.lit(requested_at).cast("timestamp_ntz"), F.lit(request_id).cast("long"))
+    upto = log.where(F.struct("requested_at", "request_id") <= cutoff)
+    s = start.select(*KEY, "rate", "rel_change", F.lit(0).alias("_phase"),
+                     F.lit(None).cast("timestamp_ntz").alias("requested_at"), F.lit(None).cast("long").alias("request_id"))
+    o = upto.select(*KEY, "rate", "rel_change", F.lit(1).alias("_phase"), "requested_at", "request_id")
+    latest = last_write_wins(s.unionByName(o), KEY, ["_phase", "requested_at", "request_id"])
+    return latest.select(*KEY, "rate", "rel_change")

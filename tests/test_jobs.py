@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import bruteforce as bf
 from ratelens import schemas
-from ratelens.operators.refresh import replay
+from ratelens.operators.refresh import replay, table_after_request
 from ratelens.plans import changes, directory, ingest
 from ratelens.sources.store import TableStore
 from ratelens.streaming import jobs as streaming
@@ -43,6 +43,17 @@ def test_replay_matches_sequential_upserts(spark):
     assert _sorted(final.select(*[f.name for f in schemas.RELATIVE_CHANGE.fields])) == want
     assert log.where("outcome not in ('inserted', 'updated')").count() == 0
 
+    # the table after each request, read back from the change log, equals the
+    # sequential application stopped at that request
+    ordered = sorted(offers, key=lambda o: (o[1], o[0]))
+    table = {r[:3]: {"rate": r[3], "rel_change": r[4]} for r in start_rows}
+    for i, o in enumerate(ordered):
+        table = bf.sequential_upsert(table, [(o[2:5], {"rate": o[5], "rel_change": o[6]})], ["rel_change"], ["rate", "rel_change"])
+        last_of_request = i + 1 == len(ordered) or ordered[i + 1][0] != o[0]
+        if last_of_request:
+            after = table_after_request(start, log, o[1], o[0])
+            assert _sorted(after) == sorted(k + (v["rate"], v["rel_change"]) for k, v in table.items())
+
 
 def test_store_reads_only_committed_versions(spark, store_root):
     store = TableStore(spark, store_root)
