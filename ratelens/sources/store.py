@@ -28,17 +28,20 @@ MARKER = "_COMMITTED"
 _VERSION = re.compile(r"^v(\d{8})$")
 
 
-def default_root(spark: SparkSession, purpose: str) -> str:
-    """A fresh store folder for one job run, under the cluster's shared checkpoint folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's shared folder for job tables.
 
-    The folder comes from ``spark.checkpoint.dir`` (or the SparkContext's
-    checkpoint directory), which a cluster points at shared storage; it must be set.
+    ``spark.checkpoint.dir`` (or the SparkContext's checkpoint directory), which a
+    cluster points at shared storage; failing that, the SQL warehouse folder,
+    where Spark itself keeps managed tables.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise ValueError(
-            "set spark.checkpoint.dir (a shared folder) or pass an explicit store root"
-        )
+    return base or spark.conf.get("spark.sql.warehouse.dir")
+
+
+def default_root(spark: SparkSession, purpose: str) -> str:
+    """A fresh store folder for one job run under the shared folder."""
+    base = shared_folder(spark)
     return f"{base.rstrip('/')}/ratelens/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
