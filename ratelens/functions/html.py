@@ -146,11 +146,20 @@ def with_table_cells(
     out = out.withColumn(prefix + "found", F.col(body) != F.lit("")).withColumn(
         body, F.regexp_replace(F.col(body), r"^<[^>]*>", "")
     )
-    out = out.withColumn(pieces, F.split(F.col(body), TABLE_TAG_PATTERN, -1)).withColumn(
-        kinds, F.regexp_extract_all(F.col(body), F.lit(TABLE_TAG_KIND_PATTERN), 1)
-    )
-    # depth of each piece between table tags: 0 inside the table itself, > 0 in a
-    # nested table, -1 once the table's own end tag has passed.
+    # Fast path, nearly every page: no other table starts before the first end
+    # tag, so the table is the text up to that tag and nothing is nested.
+    first_end = F.regexp_instr(F.col(body), F.lit(r"(?i)</table\b"))
+    first_start = F.regexp_instr(F.col(body), F.lit(r"(?i)<table\b"))
+    simple = (first_start == 0) | ((first_end > 0) & (first_start > first_end))
+    flat = F.when(first_end == 0, F.col(body)).otherwise(F.substr(F.col(body), F.lit(1), first_end - 1))
+    # Otherwise walk the table start and end tags with a depth counter: the
+    # depth of each piece between table tags is 0 inside the table itself, > 0
+    # in a nested table, and -1 once the table's own end tag has passed.
+    pieces_c = F.split(F.col(body), TABLE_TAG_PATTERN, -1)
+    kinds_c = F.regexp_extract_all(F.col(body), F.lit(TABLE_TAG_KIND_PATTERN), 1)
+    out = out.withColumn("_simple", simple).withColumn(
+        pieces, F.when(~F.col("_simple"), pieces_c)
+    ).withColumn(kinds, F.when(~F.col("_simple"), kinds_c))
     out = out.withColumn(
         depths,
         F.aggregate(
@@ -163,7 +172,7 @@ def with_table_cells(
         n_inner, F.when(F.col(end) == 0, F.size(F.col(pieces))).otherwise(F.col(end) - 1).cast("int")
     )
     inner_depths = F.slice(F.col(depths), 1, F.col(n_inner))
-    content = F.array_join(
+    walked = F.array_join(
         F.zip_with(
             F.slice(F.col(pieces), 1, F.col(n_inner)),
             inner_depths,
@@ -171,12 +180,14 @@ def with_table_cells(
         ),
         "",
     )
+    content = F.when(F.col("_simple"), flat).otherwise(walked)
+    nested = ~F.col("_simple") & F.exists(inner_depths, lambda d: d > 0)
     return computed_once(
         out,
         cols,
         {
             prefix + "found": F.col(prefix + "found"),
-            prefix + "nested": F.col(prefix + "found") & F.exists(inner_depths, lambda d: d > 0),
+            prefix + "nested": F.col(prefix + "found") & F.coalesce(nested, F.lit(False)),
             prefix + "cells": F.when(
                 F.col(prefix + "found"), F.regexp_extract_all(content, F.lit(CELL_PATTERN), 1)
             ).otherwise(F.array().cast("array<string>")),

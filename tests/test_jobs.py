@@ -157,3 +157,22 @@ def test_rejects_by_day_totals_equal_rejects(spark, data_dir):
     rejects = ingest.extraction_rejects(spark, folder).collect()
     assert sum(r.pages for r in by_day if r.reason not in ("bad_date", "bad_number")) == sum(1 for r in rejects if r.row_no is None)
     assert sum(r.records for r in by_day) == sum(1 for r in rejects if r.row_no is not None)
+
+
+def test_resume_equals_one_shot_for_every_split_and_stop(spark, data_dir, store_root):
+    from ratelens.sources.inputs import LandedTables
+
+    t = LandedTables(spark, f"{data_dir}/sf0.001")
+    want = _sorted(ingest.ingest_rates_job(spark, t.rate_pages, t.catalog, t.stored_quotes, TableStore(spark, f"{store_root}/one")))
+    for batch_pages, stop in [(7, 1), (13, 2), (100, 1)]:
+        store = TableStore(spark, f"{store_root}/b{batch_pages}")
+        ingest.ingest_rates_resume_job(spark, t.rate_pages, t.catalog, t.stored_quotes, store, batch_pages, stop_after=stop)
+        first = store.metadata("rate_state")["max_page_id"]
+        got = ingest.ingest_rates_resume_job(spark, t.rate_pages, t.catalog, t.stored_quotes, store, batch_pages)
+        assert _sorted(got) == want
+        assert store.metadata("rate_state")["max_page_id"] >= first
+        # a restart with no new pages commits nothing and changes nothing
+        versions = store.latest_version("rate_state")
+        again = ingest.ingest_rates_resume_job(spark, t.rate_pages, t.catalog, t.stored_quotes, store, batch_pages)
+        assert store.latest_version("rate_state") == versions
+        assert _sorted(again) == want
