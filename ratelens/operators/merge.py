@@ -63,8 +63,10 @@ def upsert(
     """Insert new keys, replace a matched row only when a compared column differs, never delete.
 
     ``batch`` must hold one row per key, or name ``order_by`` columns so that
-    repeated keys are first reduced to their last row (``last_write_wins``),
-    as applying them one by one would. ``update`` names the columns a changed
+    repeated keys are first reduced to their last row (``last_write_wins``).
+    That equals applying the rows one by one when every updated column is
+    compared; with a narrower ``compare`` only the last row of a key is
+    compared with the target. ``update`` names the columns a changed
     row takes from the batch (default: every non-key column). The output has
     the target's columns, one row per key in either side, plus ``outcome_col``
     when given.
