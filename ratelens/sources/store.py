@@ -110,6 +110,13 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{self.version_dir(name, version)}/{part}")
 
+    def read_all(self, name: str, schema: T.StructType, part: str = "data") -> DataFrame:
+        """Every committed version of a table together, for append-style tables such as per-batch rejects."""
+        paths = [f"{self.version_dir(name, v)}/{part}" for v, ok in self._versions(name) if ok]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def commit(self, name: str, parts: dict[str, DataFrame], meta: dict | None = None) -> int:
         """Write every part of a new version, then mark it committed; returns the version."""
         existing = [v for v, _ in self._versions(name)]

@@ -6,6 +6,7 @@ import time
 
 from pyspark.sql import functions as F
 
+from ratelens import schemas
 from ratelens.plans import changes, directory, ingest
 from ratelens.sources.inputs import LandedTables
 from ratelens.sources.store import TableStore
@@ -57,6 +58,8 @@ def test_streams_over_several_batches_equal_batch_jobs(spark, data_dir, store_ro
     streamed = _sorted(streaming.stream_rates_into(spark, landing, t.catalog, t.stored_quotes, store))
     assert store.metadata("rate_state")["batch_id"] == 3
     assert streamed == _sorted(ingest.ingest_rates(spark, landing))
+    batch_rejects = store.read_all("rate_rejects", schemas.REJECTS).distinct()
+    assert _sorted(batch_rejects) == _sorted(ingest.extraction_rejects(spark, landing))
     # restart from the checkpoint: nothing new, nothing changes
     assert _sorted(streaming.stream_rates_into(spark, landing, t.catalog, t.stored_quotes, store)) == streamed
     assert _sorted(streaming.stream_relative_change(spark, landing)) == _sorted(
