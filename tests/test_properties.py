@@ -89,3 +89,25 @@ def test_change_is_zero_on_the_baseline_date(spark, data_dir):
     assert all(r.rel_change == 0.0 for r in rows if r.rate == r.baseline_rate)
     assert rel.where(F.col("rel_change").isNull() | F.isnan("rel_change")).count() == 0
     assert rel.count() == rel.select(*schemas.RELATIVE_CHANGE_KEY).distinct().count()
+
+
+def test_change_quantiles_within_rank_error(spark, data_dir):
+    import math
+
+    from ratelens.plans import changes
+
+    folder = os.path.join(data_dir, "sf0.01")
+    got = {r.country: r for r in changes.approx_change_quantiles(spark, folder).collect()}
+    full = changes.relative_change_full_history(spark, folder).select("country", "rel_change").toPandas()
+    assert set(got) == set(full.country)
+    for country, g in full.groupby("country"):
+        values = sorted(g.rel_change)
+        n = len(values)
+        r = got[country]
+        assert r.n == n
+        for q, v in ((0.1, r.p10), (0.5, r.p50), (0.9, r.p90)):
+            target = math.ceil(q * n)
+            lo = values.index(v) + 1
+            hi = n - values[::-1].index(v)
+            # some rank held by the returned value lies within 1% of n of the exact rank
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n
