@@ -66,45 +66,51 @@ def request_offers(
     return offers.join(requests.select("request_id", "requested_at"), "request_id", "inner")
 
 
-def replay(start: DataFrame, offers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply the offers to the starting table in request order.
+def change_log(start: DataFrame, offers: DataFrame) -> DataFrame:
+    """The inserts and updates each request makes when the offers are applied in request order.
 
-    Returns ``(final_table, change_log)``. The change log has one row per insert
-    or update a request made: request_id, requested_at, country, currency,
-    rate_date, rate, rel_change, outcome.
+    One row per change: request_id, requested_at, country, currency, rate_date,
+    rate, rel_change, outcome ('inserted' or 'updated').
     """
     s = start.select(
         *KEY, "rate", "rel_change",
-        F.lit(0).alias("_phase"), F.lit(None).cast("timestamp_ntz").alias("requested_at"), F.lit(None).cast("long").alias("request_id"),
+        F.lit(0).alias("_phase"), F.lit(None).cast("timestamp_ntz").alias("requested_at"),
+        F.lit(None).cast("long").alias("request_id"),
     )
     o = offers.select(*KEY, "rate", "rel_change", F.lit(1).alias("_phase"), "requested_at", "request_id")
     allo = s.unionByName(o).withColumn("_seq", F.struct("_phase", "requested_at", "request_id"))
     w = Window.partitionBy(*KEY).orderBy("_seq")
     allo = allo.withColumn("_prev", F.lag("rel_change").over(w)).withColumn("_pos", F.row_number().over(w))
     starts = (F.col("_pos") == 1) | ~F.col("_prev").eqNullSafe(F.col("rel_change"))
-    allo = allo.withColumn("_starts", starts)
-    final = allo.groupBy(*KEY).agg(
-        F.max(F.struct("_seq", "rel_change")).alias("_last"),
-        F.max(F.when(F.col("_starts"), F.struct("_seq", "rate"))).alias("_run"),
-    ).select(*KEY, F.col("_run.rate").alias("rate"), F.col("_last.rel_change").alias("rel_change"))
-    log = allo.where(F.col("_starts") & (F.col("_phase") == 1)).select(
+    return allo.where(starts & (F.col("_phase") == 1)).select(
         "request_id", "requested_at", *KEY, "rate", "rel_change",
         F.when(F.col("_pos") == 1, "inserted").otherwise("updated").alias("outcome"),
     )
-    return final, log
 
 
-def table_after_request(start: DataFrame, log: DataFrame, requested_at, request_id: int) -> DataFrame:
-    """The relative change table as it stood right after one request of a replay.
+def table_after_request(start: DataFrame, log: DataFrame, requested_at=None, request_id: int | None = None) -> DataFrame:
+    """The relative change table as it stood right after one request (after all when none is given).
 
     The starting table overlaid with every change-log entry of requests up to
     and including the given one in (requested_at, request_id) order; each key
     takes its latest entry.
     """
-    cutoff = F.struct(F.lit(requested_at).cast("timestamp_ntz"), F.lit(request_id).cast("long"))
-    upto = log.where(F.struct("requested_at", "request_id") <= cutoff)
+    upto = log
+    if requested_at is not None:
+        cutoff = F.struct(F.lit(requested_at).cast("timestamp_ntz"), F.lit(request_id).cast("long"))
+        upto = log.where(F.struct("requested_at", "request_id") <= cutoff)
     s = start.select(*KEY, "rate", "rel_change", F.lit(0).alias("_phase"),
                      F.lit(None).cast("timestamp_ntz").alias("requested_at"), F.lit(None).cast("long").alias("request_id"))
     o = upto.select(*KEY, "rate", "rel_change", F.lit(1).alias("_phase"), "requested_at", "request_id")
     latest = last_write_wins(s.unionByName(o), KEY, ["_phase", "requested_at", "request_id"])
     return latest.select(*KEY, "rate", "rel_change")
+
+
+def replay(start: DataFrame, offers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply the offers to the starting table in request order: ``(final_table, change_log)``.
+
+    The final table is the start overlaid with the change log, so committing
+    the log first and overlaying the committed log computes the replay once.
+    """
+    log = change_log(start, offers)
+    return table_after_request(start, log), log

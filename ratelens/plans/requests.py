@@ -174,13 +174,13 @@ def refresh_countries(spark: SparkSession, folder: str) -> DataFrame:
     versions of ``relative_change`` and ``relative_change_log``.
     """
     p = RatePipeline(spark, folder)
-    start = p.store("refresh_countries")
-    start_table = start.write("relative_change", p.backfill)
+    store = p.store("refresh_countries")
+    start = p.backfill
     quotes = p.quotes.where(F.col("request_id").isNotNull())
     offers = RF.request_offers(p.landed.compare_requests, p.latest_baselines, quotes)
-    final, log = RF.replay(start_table, offers)
-    start.write("relative_change_log", log)
-    return start.write("relative_change", final.select(*[f.name for f in schemas.RELATIVE_CHANGE.fields]))
+    log = store.write("relative_change_log", RF.change_log(start, offers))
+    final = RF.table_after_request(start, log)
+    return store.write("relative_change", final.select(*[f.name for f in schemas.RELATIVE_CHANGE.fields]))
 
 
 def refetch_waste(spark: SparkSession, folder: str) -> DataFrame:
