@@ -165,14 +165,30 @@ def page_outcomes(records: DataFrame) -> DataFrame:
     return records.where(F.col("row_no").isNull()).drop("row_no").dropDuplicates(["page_id"])
 
 
-def extract_rates(pages: DataFrame, catalog: DataFrame) -> DataFrame:
+class RejectedInput(ValueError):
+    """Raised in strict mode when extraction refuses a page or record."""
+
+
+def require_no_rejects(records: DataFrame) -> None:
+    """Raise ``RejectedInput`` with counts by reason if any page or record was refused."""
+    refused = records.where(F.col("reason").isNotNull())
+    if not refused.isEmpty():
+        counts = {r["reason"]: r["n"] for r in refused.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
+        raise RejectedInput(f"extraction refused input: {counts}")
+
+
+def extract_rates(pages: DataFrame, catalog: DataFrame, strict: bool = False) -> DataFrame:
     """Typed quote rows of every accepted rate page, one per (page_id, row_no).
 
     Columns: page_id, row_no, fetched_at, currency, rate_date, nominal, rate,
     daily_change. ``row_no`` is the record's position on the page from 1, counted
-    before refused records are dropped.
+    before refused records are dropped. Refused input goes to the rejects
+    (``extraction_rejects``); with ``strict=True`` any refusal raises instead.
     """
-    rows = accepted_rates(rate_page_records(pages, catalog)).select(*EXTRACTED_RATE_COLUMNS)
+    records = rate_page_records(pages, catalog)
+    if strict:
+        require_no_rejects(records)
+    rows = accepted_rates(records).select(*EXTRACTED_RATE_COLUMNS)
     return rows.dropDuplicates(["page_id", "row_no"])
 
 

@@ -87,3 +87,18 @@ def test_url_currency_id(spark):
     ]
     got = [r[0] for r in spark.createDataFrame(urls, "u string").select(url_query_param(F.col("u"), "cur")).collect()]
     assert got == ["61022", "61022", None]
+
+
+def test_strict_extraction_raises_on_refused_input(spark):
+    from ratelens import schemas
+    from ratelens.operators import extract as X
+
+    catalog = spark.createDataFrame([("1", "Made-up currency")], schemas.CATALOG)
+    good = '<table class="karramba"><td>01.02.2022</td><td>1</td><td>1,5</td><td>0,0</td></table>'
+    bad = '<table class="karramba"><td>31.02.2022</td><td>1</td><td>1,5</td><td>0,0</td></table>'
+    rows = [(1, None, "https://h/a?cur=1", 200, good, dt.datetime(2022, 2, 2)),
+            (2, None, "https://h/a?cur=1", 200, bad, dt.datetime(2022, 2, 2))]
+    pages = spark.createDataFrame(rows, schemas.RATE_PAGES)
+    assert X.extract_rates(pages.where("page_id = 1"), catalog, strict=True).count() == 1
+    with pytest.raises(X.RejectedInput, match="bad_date"):
+        X.extract_rates(pages, catalog, strict=True)
