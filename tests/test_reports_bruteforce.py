@@ -11,6 +11,8 @@ from collections import defaultdict
 
 import pytest
 
+import bruteforce as bf
+
 from ratelens.operators import baselines as B
 from ratelens.plans import changes, directory, ingest, reports, requests
 from ratelens.plans.pipeline import RatePipeline
@@ -167,3 +169,33 @@ def test_per_unit_change(spark, folder, rates):
     for c, cur, d, unit, ch in want:
         gu, gc = got_d[(c, cur, d)]
         assert math.isclose(gu, unit, rel_tol=1e-12) and math.isclose(gc, ch, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_refresh_countries_equals_requests_applied_one_by_one(spark, folder, rel, compare_reqs):
+    p = RatePipeline(spark, folder)
+    baselines = [r.asDict() for r in p.latest_baselines.collect()]
+    by_currency = defaultdict(list)
+    for b in baselines:
+        by_currency[b["currency"]].append(b)
+    quotes = defaultdict(list)
+    for q in p.quotes.where("request_id is not null").collect():
+        quotes[q.request_id].append(q)
+    table = {(r["country"], r["currency"], r["rate_date"]): {"rate": r["rate"], "rel_change": r["rel_change"]} for r in rel}
+    for req in sorted(compare_reqs, key=lambda q: (q["requested_at"], q["request_id"])):
+        listed = set(req["countries"] or [])
+        wanted = {b["currency"] for b in baselines if b["country"] in listed}
+        latest = {}
+        for q in quotes.get(req["request_id"], []):
+            if q.currency in wanted:
+                k = (q.currency, q.rate_date)
+                if k not in latest or (q.fetched_at, q.page_id, q.row_no) > latest[k][0]:
+                    latest[k] = ((q.fetched_at, q.page_id, q.row_no), q.rate)
+        offers = []
+        for (cur, day), (_, rate) in latest.items():
+            for b in by_currency[cur]:
+                base = b["baseline_rate"]
+                change = 0.0 if base == 0 else (rate - base) / base
+                offers.append(((b["country"], cur, day), {"rate": rate, "rel_change": change}))
+        table = bf.sequential_upsert(table, offers, ["rel_change"], ["rate", "rel_change"])
+    want = sorted(((*k, v["rate"], v["rel_change"]) for k, v in table.items()), key=repr)
+    assert _set(requests.refresh_countries(spark, folder)) == want
