@@ -28,8 +28,12 @@ from ratelens.sources.store import TableStore
 RATE_STATE = schemas.EXTRACTED_RATES  # page_id, row_no, fetched_at, currency, rate_date, values
 DIRECTORY_STATE = schemas.EXTRACTED_DIRECTORY
 
+# New landed files taken per micro-batch: enough to keep every task slot busy
+# when files arrive in bulk, while each batch stays a bounded amount of work.
+FILES_PER_BATCH = 64
 
-def landed_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
+
+def landed_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A landed table of ``folder`` read as a stream of appended files, with its declared schema.
 
     The table is either one file ``<name>.parquet`` or a folder of that name
@@ -66,7 +70,14 @@ def run_stream(stream: DataFrame, handle, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def stream_rates_into(spark: SparkSession, folder: str, catalog: DataFrame, stored: DataFrame, store: TableStore) -> DataFrame:
+def stream_rates_into(
+    spark: SparkSession,
+    folder: str,
+    catalog: DataFrame,
+    stored: DataFrame,
+    store: TableStore,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Stream the rate pages of ``folder`` into ``store``: state, per-batch rejects and the rates table."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -80,7 +91,7 @@ def stream_rates_into(spark: SparkSession, folder: str, catalog: DataFrame, stor
         rates = upsert_rates(stored, state)
         store.commit("rate_state", {"data": state, "rates": rates}, {"batch_id": batch_id})
 
-    run_stream(landed_stream(spark, folder, "rate_pages"), handle, f"{store.root}/_stream/rate_pages")
+    run_stream(landed_stream(spark, folder, "rate_pages", files_per_batch), handle, f"{store.root}/_stream/rate_pages")
     if store.latest_version("rate_state") is None:
         return upsert_rates(stored, spark.createDataFrame([], RATE_STATE))
     return store.read("rate_state", schemas.RATES, part="rates")
@@ -93,7 +104,7 @@ def stream_ingest_rates(spark: SparkSession, folder: str) -> DataFrame:
     return stream_rates_into(spark, folder, p.landed.catalog, p.landed.stored_quotes, store)
 
 
-def stream_sync_directory(spark: SparkSession, folder: str) -> DataFrame:
+def stream_sync_directory(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The stored directory kept current from directory pages read as a stream."""
     p = RatePipeline(spark, folder)
     store = p.store("stream_sync_directory")
@@ -115,12 +126,14 @@ def stream_sync_directory(spark: SparkSession, folder: str) -> DataFrame:
         )
         store.commit("directory_state", {"data": state}, {"batch_id": batch_id})
 
-    run_stream(landed_stream(spark, folder, "directory_pages"), handle, f"{store.root}/_stream/directory_pages")
+    run_stream(
+        landed_stream(spark, folder, "directory_pages", files_per_batch), handle, f"{store.root}/_stream/directory_pages"
+    )
     state = store.read("directory_state", DIRECTORY_STATE)
     return state.select(*[f.name for f in schemas.DIRECTORY.fields])
 
 
-def stream_relative_change(spark: SparkSession, folder: str) -> DataFrame:
+def stream_relative_change(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Relative change kept current as rate pages stream in, against fixed baselines.
 
     The baselines are computed once (latest baselines of the standard anchor over
@@ -156,5 +169,5 @@ def stream_relative_change(spark: SparkSession, folder: str) -> DataFrame:
         merged = kept.unionByName(fresh.select(*old.columns))
         store.commit("progress", {"data": state, "relative_change": merged}, {"batch_id": batch_id})
 
-    run_stream(landed_stream(spark, folder, "rate_pages"), handle, f"{store.root}/_stream/rate_pages")
+    run_stream(landed_stream(spark, folder, "rate_pages", files_per_batch), handle, f"{store.root}/_stream/rate_pages")
     return store.read("progress", schemas.RELATIVE_CHANGE, part="relative_change")

@@ -55,14 +55,16 @@ def test_streams_over_several_batches_equal_batch_jobs(spark, data_dir, store_ro
     landing = _landing_in_parts(spark, data_dir, store_root)
     t = LandedTables(spark, landing)
     store = TableStore(spark, os.path.join(store_root, "store"))
-    streamed = _sorted(streaming.stream_rates_into(spark, landing, t.catalog, t.stored_quotes, store))
+    streamed = _sorted(streaming.stream_rates_into(spark, landing, t.catalog, t.stored_quotes, store, files_per_batch=1))
     assert store.metadata("rate_state")["batch_id"] == 3
     assert streamed == _sorted(ingest.ingest_rates(spark, landing))
     batch_rejects = store.read_all("rate_rejects", schemas.REJECTS).distinct()
     assert _sorted(batch_rejects) == _sorted(ingest.extraction_rejects(spark, landing))
     # restart from the checkpoint: nothing new, nothing changes
-    assert _sorted(streaming.stream_rates_into(spark, landing, t.catalog, t.stored_quotes, store)) == streamed
-    assert _sorted(streaming.stream_relative_change(spark, landing)) == _sorted(
+    assert _sorted(streaming.stream_rates_into(spark, landing, t.catalog, t.stored_quotes, store, files_per_batch=1)) == streamed
+    assert _sorted(streaming.stream_relative_change(spark, landing, files_per_batch=1)) == _sorted(
         changes.relative_change_full_history(spark, landing)
     )
-    assert _sorted(streaming.stream_sync_directory(spark, landing)) == _sorted(directory.sync_directory(spark, landing))
+    assert _sorted(streaming.stream_sync_directory(spark, landing, files_per_batch=1)) == _sorted(
+        directory.sync_directory(spark, landing)
+    )
