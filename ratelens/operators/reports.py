@@ -229,7 +229,7 @@ def top_movers(rel: DataFrame, k: int = 10) -> DataFrame:
     """The k (country, currency) pairs whose latest change is largest in size, ranked from 1.
 
     Ties by country, then currency. The global ranking is a top-k per partition
-    merged on the driver side (``orderBy().limit()``), never a full sort.
+    merged in one final step (``orderBy().limit()``), never a full sort.
     """
     latest = rel.groupBy("country", "currency").agg(F.max(F.struct("rate_date", "rel_change")).alias("_l")).select(
         "country", "currency", F.col("_l.rate_date").alias("rate_date"), F.col("_l.rel_change").alias("rel_change")

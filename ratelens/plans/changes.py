@@ -16,7 +16,7 @@ from ratelens.operators.merge import upsert
 from ratelens.plans.pipeline import ANCHOR, BACKFILL_END, BACKFILL_START, RatePipeline
 from ratelens.sources.store import TableStore
 
-# Reference SQL (DuckDB dialect): the end of the baseline search window per anchor.
+# Expected-result SQL (DuckDB dialect): the end of the baseline search window per anchor.
 BASELINE_WINDOW_ENDS_SQL = """
 SELECT anchor, anchor + 365 AS window_end
 FROM (SELECT baseline_date AS anchor FROM stored_baselines UNION SELECT DATE '2022-02-01')

@@ -21,7 +21,7 @@ from ratelens.plans.pipeline import BACKFILL_END, BACKFILL_START, RatePipeline
 from ratelens.sources.inputs import read_pages as _read_pages
 from ratelens.sources.store import TableStore
 
-# Reference SQL (DuckDB dialect, landed tables as views) for the scans and the
+# Expected-result SQL (DuckDB dialect, landed tables as views) for the scans and the
 # url lookup; the tests compare the Spark jobs with it.
 
 CATALOG_SQL = "SELECT currency_id, currency FROM quote_currencies"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratelens.operators import reports as R
 from ratelens.plans.pipeline import RatePipeline
 
-# Reference SQL (DuckDB dialect): page ids landed more than once and whether the
+# Expected-result SQL (DuckDB dialect): page ids landed more than once and whether the
 # copies are identical in every column.
 LANDED_PAGE_COPIES_SQL = """
 SELECT page_id, count(*) AS copies,

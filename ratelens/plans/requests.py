@@ -13,7 +13,7 @@ from ratelens.operators import reports as R
 from ratelens.operators import requests as Q
 from ratelens.plans.pipeline import ANCHOR, BACKFILL_END, BACKFILL_START, RatePipeline
 
-# Reference SQL (DuckDB dialect, landed tables as views) stating what the request
+# Expected-result SQL (DuckDB dialect, landed tables as views) stating what the request
 # checks return; the tests compare the Spark jobs with it.
 
 TWO_YEARS_AFTER_START_SQL = (

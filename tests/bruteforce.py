@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations used to check the Spark jobs.
+"""Plain-Python versions of the jobs, used to check the Spark ones.
 
 They follow the documented rules directly (a real HTML tokenizer from the
 standard library, Python loops over rows) and are only meant for small inputs.

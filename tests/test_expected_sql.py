@@ -1,4 +1,4 @@
-"""Spark jobs against their reference SQL, run by DuckDB over the same landed tables."""
+"""Spark jobs against their expected-result SQL, run by DuckDB over the same landed tables."""
 
 import datetime as dt
 import math
@@ -47,7 +47,7 @@ def duck(request, data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, duck, name):
+def test_query_matches_expected_sql(spark, duck, name):
     folder, con = duck
     job, sql = CASES[name]
     got = job(spark, folder)
