@@ -28,6 +28,7 @@ def _render_pages(quotes):
         )
 
     body = F.array_join(F.transform("qs", row), "\n")
+    # the commented-out table and the decoy table before the real one are made up for the test
     html = F.concat(
         F.lit('<html><body><!-- <table class="karramba"><tr><td>old</td></tr></table> -->'),
         F.lit('<table class="karramba-x"><tr><td>decoy</td></tr></table>'),
