@@ -183,5 +183,17 @@ def refresh_countries(spark: SparkSession, folder: str) -> DataFrame:
     return store.write("relative_change", final.select(*[f.name for f in schemas.RELATIVE_CHANGE.fields]))
 
 
+def request_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """What each comparison request's refresh inserted or updated, in request order.
+
+    The same replay as ``refresh_countries``; each row is one change a request
+    made to the relative change table (outcome 'inserted' or 'updated').
+    """
+    p = RatePipeline(spark, folder)
+    quotes = p.quotes.where(F.col("request_id").isNotNull())
+    offers = RF.request_offers(p.landed.compare_requests, p.latest_baselines, quotes)
+    return RF.change_log(p.backfill, offers)
+
+
 def refetch_waste(spark: SparkSession, folder: str) -> DataFrame:
     return R.refetch_waste(RatePipeline(spark, folder).landed.rate_pages)

@@ -199,3 +199,12 @@ def test_refresh_countries_equals_requests_applied_one_by_one(spark, folder, rel
         table = bf.sequential_upsert(table, offers, ["rel_change"], ["rate", "rel_change"])
     want = sorted(((*k, v["rate"], v["rel_change"]) for k, v in table.items()), key=repr)
     assert _set(requests.refresh_countries(spark, folder)) == want
+
+
+def test_change_log_overlays_to_the_refreshed_table(spark, folder):
+    from ratelens.operators.refresh import table_after_request
+
+    p = RatePipeline(spark, folder)
+    log = requests.request_change_log(spark, folder)
+    assert {r.outcome for r in log.select("outcome").distinct().collect()} <= {"inserted", "updated"}
+    assert _set(table_after_request(p.backfill, log)) == _set(requests.refresh_countries(spark, folder))
