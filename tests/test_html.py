@@ -102,3 +102,22 @@ def test_strict_extraction_raises_on_refused_input(spark):
     assert X.extract_rates(pages.where("page_id = 1"), catalog, strict=True).count() == 1
     with pytest.raises(X.RejectedInput, match="bad_date"):
         X.extract_rates(pages, catalog, strict=True)
+
+
+def test_raw_page_files_source(spark, store_root):
+    import os
+
+    from ratelens.operators import extract as X
+    from ratelens.sources.inputs import read_page_files
+
+    # two made-up page files: one archive table, one page without a table
+    folder = os.path.join(store_root, "pages")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.html"), "w", encoding="utf-8") as f:
+        f.write('<table class="karramba"><tr><td>01.02.2022</td><td>1</td><td>80,5</td><td>+0,5</td></tr></table>')
+    with open(os.path.join(folder, "b.html"), "w", encoding="utf-8") as f:
+        f.write("<p>Подтвердите, что вы не робот.</p>")
+    pages = read_page_files(spark, folder)
+    assert pages.count() == 2
+    rows = X.extract_table_rows(pages).collect()
+    assert [(r.cell_1, r.cell_2, r.cell_3, r.cell_4) for r in rows] == [("01.02.2022", "1", "80,5", "+0,5")]
