@@ -253,13 +253,19 @@ def change_quantiles(rel: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def quote_keys(quotes: DataFrame) -> DataFrame:
+def quote_keys(quotes: DataFrame, exact: bool = True, rsd: float = 0.01) -> DataFrame:
     """Per currency: distinct quote dates across all pages, and the exact row count.
 
-    The distinct count is exact: (currency, rate_date) pairs are bounded by the
-    calendar, so the partial aggregation below ships at most one row per pair
-    and task, which is cheaper than a sketch and never off.
+    By default the distinct count is exact: (currency, rate_date) pairs are
+    bounded by the calendar, so the partial aggregation below ships at most one
+    row per pair and task, which is cheaper than a sketch and never off. With
+    ``exact=False`` a HyperLogLog sketch (relative standard deviation ``rsd``)
+    is merged across tasks instead, for key spaces without such a bound.
     """
+    if not exact:
+        return quotes.groupBy("currency").agg(
+            F.approx_count_distinct("rate_date", rsd).alias("quote_days"), F.count(F.lit(1)).alias("rows")
+        )
     per_day = quotes.groupBy("currency", "rate_date").agg(F.count(F.lit(1)).alias("_rows"))
     return per_day.groupBy("currency").agg(
         F.count(F.lit(1)).alias("quote_days"), F.sum("_rows").cast("long").alias("rows")

@@ -111,3 +111,16 @@ def test_change_quantiles_within_rank_error(spark, data_dir):
             hi = n - values[::-1].index(v)
             # some rank held by the returned value lies within 1% of n of the exact rank
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_quote_keys_sketch_within_five_percent(spark, data_dir):
+    from ratelens.operators.reports import quote_keys
+    from ratelens.plans.pipeline import RatePipeline
+
+    quotes = RatePipeline(spark, os.path.join(data_dir, "sf0.01")).extracted
+    exact = {r.currency: (r.quote_days, r.rows) for r in quote_keys(quotes).collect()}
+    approx = {r.currency: (r.quote_days, r.rows) for r in quote_keys(quotes, exact=False).collect()}
+    assert set(exact) == set(approx)
+    for cur, (days, rows) in exact.items():
+        assert approx[cur][1] == rows
+        assert abs(approx[cur][0] - days) <= 0.05 * days
