@@ -62,12 +62,20 @@ def ingest_rates(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_rates_job(spark, t.rate_pages, t.catalog, t.stored_quotes, p.store("ingest_rates"))
 
 
+def _single_use(spark: SparkSession, folder: str) -> RatePipeline:
+    """A pipeline for a query that reads the page records in one branch only.
+
+    Committing them first would add a write and a read without saving a parse.
+    """
+    return RatePipeline(spark, folder, materialize=False)
+
+
 def extract_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return RatePipeline(spark, folder).extracted
+    return _single_use(spark, folder).extracted
 
 
 def extraction_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return X.rejects_of(RatePipeline(spark, folder).rate_records)
+    return X.rejects_of(_single_use(spark, folder).rate_records)
 
 
 def extract_table_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +108,7 @@ def normalize_integers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform(spark: SparkSession, folder: str) -> DataFrame:
-    return conform_rates(RatePipeline(spark, folder).extracted)
+    return conform_rates(_single_use(spark, folder).extracted)
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,7 +124,7 @@ def read_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_quotes_query(spark: SparkSession, folder: str) -> DataFrame:
-    return RatePipeline(spark, folder).latest
+    return _single_use(spark, folder).latest
 
 
 def union_batches_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,7 +42,7 @@ def daily_change_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_quote_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return R.quote_keys(RatePipeline(spark, folder).extracted)
+    return R.quote_keys(RatePipeline(spark, folder, materialize=False).extracted)
 
 
 def monthly_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,4 +50,4 @@ def monthly_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejects_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    return R.rejects_by_day(RatePipeline(spark, folder).rate_records)
+    return R.rejects_by_day(RatePipeline(spark, folder, materialize=False).rate_records)
