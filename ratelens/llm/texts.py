@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratelens.sources.inputs import table_path
 
@@ -39,13 +40,15 @@ def slices(texts: list[bytes], limit: int = SLICE_BYTES) -> Iterator[tuple[int,
 
 
 def map_texts(docs: DataFrame, work: Callable[[list[bytes]], dict[str, object]], columns: dict[str, pa.DataType],
-              schema: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+              schema: str, with_row: bool = False) -> DataFrame:
     """One output row per document: its id and the columns ``work`` returns for a slice of texts.
 
     Only the id and the text are read from ``docs``; a NULL text is an empty one.
-    ``columns`` are the Arrow types of the returned columns, ``schema`` their Spark DDL.
+    ``columns`` are the Arrow types of the returned columns, ``schema`` their Spark
+    DDL. ``with_row`` reads all columns and returns them too, in a struct named
+    ``row``, so that documents can be filtered without a join.
     """
-    picked = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
+    picked = docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"), *[F.struct("*").alias("row")] * with_row)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,10 +57,11 @@ def map_texts(docs: DataFrame, work: Callable[[list[bytes]], dict[str, object]],
                 out = work(texts[start:end])
                 arrays = [batch.column(0).slice(start, end - start)]
                 arrays += [pa.array(out[name], type=kind) for name, kind in columns.items()]
-                yield pa.RecordBatch.from_arrays(arrays, names=["id", *columns])
+                arrays += [c.slice(start, end - start) for c in batch.columns[2:]]
+                yield pa.RecordBatch.from_arrays(arrays, names=["id", *columns, *batch.schema.names[2:]])
 
-    kind = picked.schema["id"].dataType.simpleString()
-    return picked.mapInArrow(run, f"id {kind}, {schema}").withColumnRenamed("id", id_col)
+    given = T.StructType([picked.schema["id"], *T.StructType.fromDDL(schema).fields, *picked.schema.fields[2:]])
+    return picked.mapInArrow(run, given).withColumnRenamed("id", "doc_id")
 
 
 def ranges(counts: np.ndarray) -> np.ndarray:
