@@ -31,7 +31,7 @@ from ratelens.sources.inputs import table_path
 
 BUCKETS = 1 << 18
 FEATURES = 5
-FIT_ROWS = 6_000
+FIT_ROWS = 4_500
 SEEN_IN = 4
 STEPS = 80
 # where the highest threshold starts: a text of neutral words scores 0 and is a good one until its words say otherwise
