@@ -103,8 +103,12 @@ def _prints(docs: DataFrame, window: int, phrase: int) -> DataFrame:
         lists = [t.split() for t in texts]
         words = Numbered(lists)
         at = filed_phrases(words, window, phrase)
-        cuts = np.searchsorted(at, words.starts)
         keys = words.runs(phrase)[at].view(np.int64) if len(at) else np.zeros(0, np.int64)
+        # a text files a phrase once, however often it repeats it: the automaton finds the other places
+        text = np.searchsorted(words.starts, at, "right") - 1
+        once = np.sort(np.unique(np.stack([text, keys]), axis=1, return_index=True)[1]) if len(at) else np.zeros(0, np.int64)
+        at, keys = at[once], keys[once]
+        cuts = np.searchsorted(at, words.starts)
         places = at - np.repeat(words.starts[:-1], np.diff(cuts))
         offsets = pa.array(cuts, pa.int32())
         return {
