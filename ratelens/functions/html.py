@@ -38,22 +38,25 @@ NON_CONTENT_PATTERN = (
     r"|<script\b[^>]*>.*?(?:</script\s*>|$)"
     r"|<style\b[^>]*>.*?(?:</style\s*>|$)"
 )
+# The rest of a tag after its name; a quoted attribute value may hold a ">".
+TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
 # Any tag: a start, end, declaration or processing tag.
-TAG_PATTERN = r"(?s)<[/!?]?[A-Za-z][^>]*>"
-TABLE_TAG_PATTERN = r"(?i)</?table\b[^>]*>"
-TABLE_TAG_KIND_PATTERN = r"(?i)<(/?)table\b[^>]*>"
+TAG_PATTERN = r"(?s)<[/!?]?[A-Za-z]" + TAG_REST
+TABLE_TAG_PATTERN = r"(?i)</?table\b" + TAG_REST
+TABLE_TAG_KIND_PATTERN = r"(?i)<(/?)table\b" + TAG_REST
 # A cell's content runs to the first cell, header, row or row-group boundary.
-CELL_PATTERN = r"(?is)<td\b[^>]*>(.*?)(?=</?t(?:d|h|r|body|head|foot)\b|$)"
-NUMERIC_ENTITY_PATTERN = r"&#(?:[0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"
+CELL_PATTERN = r"(?is)<td\b" + TAG_REST + r"(.*?)(?=</?t(?:d|h|r|body|head|foot)\b|$)"
+ENTITY_PATTERN = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|nbsp|lt|gt|quot|apos|amp);"
 
-# Named entities decoded in cell text; &amp; is decoded last so that "&amp;lt;"
-# stays the literal text "&lt;".
+# Named entities decoded in cell text; &amp; comes last so that "&amp;lt;" stays
+# the literal text "&lt;".
 NAMED_ENTITIES = [
     ("&nbsp;", "\u00a0"),
     ("&lt;", "<"),
     ("&gt;", ">"),
     ("&quot;", '"'),
     ("&apos;", "'"),
+    ("&amp;", "&"),
 ]
 
 
@@ -76,25 +79,30 @@ def trim_unicode(c: Column) -> Column:
     return F.btrim(c, F.lit(WHITE_SPACE))
 
 
-def _code_point_to_char(entity: Column) -> Column:
-    digits = F.regexp_extract(entity, r"&#[xX]?([0-9a-fA-F]+);", 1)
+def _entity_to_char(entity: Column) -> Column:
+    """The character an entity stands for; U+FFFD for a number that is no character."""
+    digits = F.regexp_extract(entity, r"&#[xX]?0*([0-9a-fA-F]*);", 1)
     is_hex = F.lower(entity).startswith("&#x")
-    code = F.when(is_hex, F.conv(digits, 16, 10)).otherwise(digits).cast("long")
-    return F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+    # seven digits reach beyond the last code point in either base; longer numbers are cut before they overflow
+    short = F.concat(F.lit("0"), F.substring(digits, 1, 7))
+    code = F.when(is_hex, F.conv(short, 16, 10)).otherwise(F.conv(short, 10, 10)).cast("long")
+    valid = (F.length(digits) <= 7) & (code > 0) & (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    char = F.decode(F.unhex(F.lpad(F.hex(F.when(valid, code).otherwise(0xFFFD)), 8, "0")), "UTF-32")
+    for name, named in reversed(NAMED_ENTITIES):
+        char = F.when(entity == name, F.lit(named)).otherwise(char)
+    return char
 
 
 def decode_entities(c: Column) -> Column:
-    """Decode the common named entities and every numeric character reference."""
-    out = c
+    """Decode the common named entities and every numeric character reference, each once."""
+    named = c
     for entity, char in NAMED_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    parts = F.split(out, NUMERIC_ENTITY_PATTERN, -1)
-    chars = F.transform(F.regexp_extract_all(out, F.lit(NUMERIC_ENTITY_PATTERN), 0), _code_point_to_char)
-    numeric = F.array_join(
-        F.zip_with(parts, chars, lambda p, ch: F.concat(p, F.coalesce(ch, F.lit("")))), ""
-    )
-    out = F.when(out.contains("&#"), numeric).otherwise(out)
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+        named = F.replace(named, F.lit(entity), F.lit(char))
+    # a decoded "&#38;" must not start another entity, so texts with numbers are decoded in one pass
+    parts = F.split(c, ENTITY_PATTERN, -1)
+    chars = F.transform(F.regexp_extract_all(c, F.lit(ENTITY_PATTERN), 0), _entity_to_char)
+    joined = F.array_join(F.zip_with(parts, chars, lambda p, ch: F.concat(p, F.coalesce(ch, F.lit("")))), "")
+    return F.when(c.contains("&#"), joined).otherwise(named)
 
 
 def clean_text(c: Column) -> Column:

@@ -74,17 +74,6 @@ def upsert_baselines(target: DataFrame, batch: DataFrame, outcome_col: str | Non
     )
 
 
-def ensure_baselines(stored: DataFrame, rates: DataFrame, directory_rows: DataFrame, anchor) -> DataFrame:
-    """Stored baselines when any row exists, whatever anchor they came from; else fresh ones.
-
-    Fresh baselines are the first quotes of ``anchor`` fanned out over
-    ``directory_rows`` (every row, several per multi-currency country).
-    """
-    if not stored.isEmpty():
-        return conform_baselines(stored)
-    return conform_baselines(baseline_batch(first_quote(rates, anchor), directory_rows))
-
-
 def latest_baselines(baselines: DataFrame) -> DataFrame:
     """One row per (country, currency): the one with the greatest baseline_date.
 

@@ -24,16 +24,6 @@ PAGE_REASONS = ["status", "unknown_currency", "no_table", "nested_table", "ragge
 RECORD_REASONS = ["bad_date", "bad_number"]
 
 
-def attach_currency_name(df: DataFrame, catalog: DataFrame, url_col: str = "url") -> DataFrame:
-    """Add ``currency_id`` (the url's trimmed ``cur`` parameter) and its catalog ``currency``.
-
-    Unknown or missing ids keep a NULL currency, so misses stay visible.
-    """
-    cat = small_dimension(catalog.select("currency_id", "currency"))
-    with_id = df.withColumn("currency_id", url_query_param(F.col(url_col), "cur"))
-    return with_id.join(cat, "currency_id", "left")
-
-
 def extract_table_rows(pages: DataFrame, n_cols: int = RATE_COLUMNS, css_class: str | None = ARCHIVE_CLASS) -> DataFrame:
     """Cut each page's first matching table into records of n_cols cleaned cell texts.
 
@@ -256,13 +246,17 @@ def extract_directory(pages: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["page_id", "row_no"])
 
 
-def current_directory_rows(directory_rows: DataFrame) -> DataFrame:
+def current_directory_rows(records: DataFrame) -> DataFrame:
     """All rows of the latest accepted directory page (greatest fetched_at, then page_id).
 
-    Rows of older pages are not used, even for countries missing from the latest one.
+    ``records`` are those of ``directory_page_records``: the page is chosen from
+    its page rows, so a latest page with an empty table gives no rows. Rows of
+    older pages are not used, even for countries missing from the latest one.
     """
-    latest = directory_rows.agg(F.max(F.struct("fetched_at", "page_id")).alias("m")).select(
+    accepted = records.where(F.col("reason").isNull())
+    latest = accepted.where(F.col("row_no").isNull()).agg(F.max(F.struct("fetched_at", "page_id")).alias("m")).select(
         F.col("m.page_id").alias("page_id")
     )
+    rows = accepted.where(F.col("row_no").isNotNull()).select(*DIRECTORY_ROW_COLUMNS).dropDuplicates(["page_id", "row_no"])
     # a single-row key: the join is a broadcast of one row
-    return directory_rows.join(F.broadcast(latest), "page_id", "left_semi")
+    return rows.join(F.broadcast(latest), "page_id", "left_semi")

@@ -20,7 +20,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 OUTCOMES = ["inserted", "updated", "unchanged", "kept"]
 
@@ -45,12 +44,6 @@ def last_write_wins(batch: DataFrame, keys: Sequence[str], order_by: Sequence[st
     )
 
 
-def last_row_per_key_window(batch: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Window form of ``last_write_wins``, for when every column must travel with the row."""
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order_by])
-    return batch.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
 def upsert(
     target: DataFrame,
     batch: DataFrame,

@@ -58,18 +58,6 @@ def filter_dates(df: DataFrame, start, end, col: str = "rate_date") -> DataFrame
     return df.where(F.col(col).between(as_date(start), as_date(end)))
 
 
-def rate_history(rates: DataFrame, currency: str, start, end) -> DataFrame:
-    """One currency's quotes in a window, without the currency column, ascending by date.
-
-    The currency must match exactly; another spelling gives no rows.
-    """
-    return (
-        filter_dates(rates.where(F.col("currency") == F.lit(currency)), start, end)
-        .select("rate_date", "nominal", "rate", "daily_change")
-        .orderBy("rate_date")
-    )
-
-
 def quoted_currencies(catalog: DataFrame, rates: DataFrame, start, end) -> DataFrame:
     """Catalog currencies with at least one quote in [start, end]; the others are skipped."""
     quoted = filter_dates(rates, start, end).select("currency")

@@ -14,15 +14,17 @@ from pyspark.sql import Window
 from ratelens.functions.parse import url_query_param
 from ratelens.operators.extract import PAGE_REASONS
 
+EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 
 def landing_duplicates(pages: DataFrame) -> DataFrame:
     """page_ids landed in two or more rows: copies, and whether all copies are identical.
 
     Identity is tested on a SHA-256 digest of each whole row (NULL-safe through
-    its JSON form), computed where the row is read; only (page_id, digest)
+    its JSON form, times to the microsecond), computed where the row is read; only (page_id, digest)
     travels through the shuffle, never the page body.
     """
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in pages.columns])), 256)
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in pages.columns]), {"timestampNTZFormat": EXACT_TIME, "timestampFormat": EXACT_TIME}), 256)
     agg = pages.select("page_id", digest.alias("_d")).groupBy("page_id").agg(
         F.count(F.lit(1)).alias("copies"), F.min("_d").alias("_lo"), F.max("_d").alias("_hi")
     )
@@ -308,3 +310,15 @@ def rejects_by_day(records: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("row_no").isNotNull(), 1).otherwise(0)).cast("long").alias("records"),
     )
     return agg.select("fetch_day", "reason", "pages", "records")
+
+
+def daily_rates(rates: DataFrame) -> DataFrame:
+    """One row per currency and calendar day with the latest quote on or before that day.
+
+    A quote is in force until the day before the currency's next one; the last
+    quote only on its own day.
+    """
+    following = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
+    until = F.coalesce(F.date_sub(following, 1), F.col("rate_date"))
+    days = F.explode(F.sequence("rate_date", "until")).alias("day")
+    return rates.withColumn("until", until).select("currency", days, F.col("rate_date").alias("quote_date"), "nominal", "rate")

@@ -230,12 +230,11 @@ def ingest_rates_resume_job(
 ) -> DataFrame:
     """Incremental ingest over page_id ranges that survives a stop and restart.
 
-    Each batch takes the pages with page_id above the last committed one, up to
-    ``batch_pages`` distinct ids, and commits in one version of the ``rate_state``
-    table both the winning quote per key so far (with its fetched_at, page_id and
-    row_no, so a late-landed older fetch never replaces a later one) and the
-    highest committed page_id. The rates table is the stored table merged with
-    that state. A restart reads the last committed version and carries on; a
+    Each batch takes the pages whose page_id lies within ``batch_pages`` of the
+    first one above the last committed id. It commits in one version of the
+    ``rate_state`` table the winning quote per key so far (with its fetched_at,
+    page_id and row_no, so a late-landed older fetch never replaces a later one),
+    the rates table merged from it, and the highest committed page_id. A restart reads the last committed version and carries on; a
     stop during a commit leaves the previous version complete. ``stop_after``
     stops after that many batches (for restarts).
     """
@@ -245,18 +244,22 @@ def ingest_rates_resume_job(
         meta = store.metadata("rate_state")
         done = meta.get("max_page_id")
         todo = pages if done is None else pages.where(F.col("page_id") > F.lit(done))
-        ids = todo.select("page_id").distinct().orderBy("page_id").limit(batch_pages)
-        bounds = ids.agg(F.min("page_id").alias("lo"), F.max("page_id").alias("hi")).collect()[0]
-        if bounds["hi"] is None:
+        first = todo.agg(F.min("page_id")).first()[0]
+        if first is None:
             break
-        batch = todo.where(F.col("page_id").between(bounds["lo"], bounds["hi"]))
+        batch = todo.where(F.col("page_id") < F.lit(first + batch_pages))
+        highest = batch.agg(F.max("page_id")).first()[0]
         quotes = X.accepted_rates(X.rate_page_records(batch, catalog))
         prev = store.read("rate_state", spark.createDataFrame([], state_schema).schema)
         merged = _merge_state(prev, quotes)
-        store.commit("rate_state", {"data": merged}, {"max_page_id": int(bounds["hi"])})
+        version = store.commit("rate_work", {"data": merged})
+        merged = store.read("rate_work", prev.schema, version=version)
+        store.commit("rate_state", {"data": merged, "rates": _upsert_rates(stored, merged)}, {"max_page_id": int(highest)})
+        store.expire("rate_work", 1)
         batches += 1
-    state = store.read("rate_state", spark.createDataFrame([], state_schema).schema)
-    return _upsert_rates(stored, state)
+    if store.latest_version("rate_state") is None:
+        return _upsert_rates(stored, spark.createDataFrame([], state_schema))
+    return store.read("rate_state", schemas.RATES, part="rates")
 
 
 def _merge_state(prev: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -274,7 +277,7 @@ def ingest_rates_resume(spark: SparkSession, folder: str) -> DataFrame:
     p = RatePipeline(spark, folder)
     t = p.landed
     store = p.store("ingest_rates_resume")
-    n_pages = t.rate_pages.select("page_id").distinct().count()
-    batch_pages = max(1, -(-n_pages // 4))
+    ends = t.rate_pages.agg(F.min("page_id").alias("lo"), F.max("page_id").alias("hi")).first()
+    batch_pages = 1 if ends.lo is None else (ends.hi - ends.lo) // 4 + 1
     ingest_rates_resume_job(spark, t.rate_pages, t.catalog, t.stored_quotes, store, batch_pages, stop_after=2)
     return ingest_rates_resume_job(spark, t.rate_pages, t.catalog, t.stored_quotes, store, batch_pages)

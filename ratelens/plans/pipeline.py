@@ -109,7 +109,7 @@ class RatePipeline:
     @cached_property
     def current_rows(self) -> DataFrame:
         """All rows of the latest accepted directory page."""
-        return X.current_directory_rows(self.directory_rows)
+        return X.current_directory_rows(self.directory_records)
 
     # baselines and relative change -------------------------------------------------
 

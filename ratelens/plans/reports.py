@@ -17,6 +17,11 @@ FROM rate_pages GROUP BY page_id HAVING count(*) >= 2
 """
 
 
+def daily_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The rate in force on every calendar day between a currency's first and last quote."""
+    return R.daily_rates(RatePipeline(spark, folder).rates)
+
+
 def landing_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return R.landing_duplicates(RatePipeline(spark, folder).landed.rate_pages)
 

@@ -195,5 +195,18 @@ def request_change_log(spark: SparkSession, folder: str) -> DataFrame:
     return RF.change_log(p.backfill, offers)
 
 
+def relative_change_as_of_request(spark: SparkSession, folder: str, before: str = "2020-01-01 00:00:00") -> DataFrame:
+    """The relative change table right after the last request made before a moment (UTC); the start table if there is none."""
+    p = RatePipeline(spark, folder)
+    order = F.struct("requested_at", "request_id")
+    last = p.landed.compare_requests.where(F.col("requested_at") < F.lit(before).cast("timestamp_ntz")).agg(F.max(order).alias("r")).first().r
+    if last is None:
+        return p.backfill.select(*[f.name for f in schemas.RELATIVE_CHANGE.fields])
+    quotes = p.quotes.where(F.col("request_id").isNotNull())
+    served = p.landed.compare_requests.where(order <= F.struct(F.lit(last.requested_at).cast("timestamp_ntz"), F.lit(last.request_id)))
+    log = RF.change_log(p.backfill, RF.request_offers(served, p.latest_baselines, quotes))
+    return RF.table_after_request(p.backfill, log).select(*[f.name for f in schemas.RELATIVE_CHANGE.fields])
+
+
 def refetch_waste(spark: SparkSession, folder: str) -> DataFrame:
     return R.refetch_waste(RatePipeline(spark, folder).landed.rate_pages)

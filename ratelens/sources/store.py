@@ -9,7 +9,8 @@ reading. So every write of a table is a new version directory::
 A version counts only once its ``_COMMITTED`` marker exists, and the marker is
 written after every part has finished writing, so a stop during a write leaves
 the previous committed version readable and complete. Readers take the newest
-committed version. One writer per table is assumed. Nothing is ever deleted.
+committed version. One writer per table is assumed. A long-running job may drop
+the older versions that it wrote itself.
 
 File system access goes through Hadoop's ``FileSystem`` API, so the root may be
 any shared cluster file system (HDFS, S3A, ABFS, GCS) as well as a local path.
@@ -33,10 +34,18 @@ def shared_folder(spark: SparkSession) -> str:
 
     ``spark.checkpoint.dir`` (or the SparkContext's checkpoint directory), which a
     cluster points at shared storage; failing that, the SQL warehouse folder,
-    where Spark itself keeps managed tables.
+    where Spark itself keeps managed tables. By default that is a local folder,
+    in which every executor would write to a disk of its own, so on a cluster a
+    local warehouse is refused.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return base or spark.conf.get("spark.sql.warehouse.dir")
+    if base:
+        return base
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    local = warehouse.startswith(("/", "file:")) or ":" not in warehouse
+    if local and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return warehouse
 
 
 def default_root(spark: SparkSession, purpose: str) -> str:
@@ -55,27 +64,27 @@ class TableStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(self._conf)
+        self._written: dict[str, list[int]] = {}
 
     # paths --------------------------------------------------------------------
 
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _versions(self, name: str) -> list[tuple[int, bool]]:
+    def _numbers(self, name: str) -> list[int]:
+        """All version numbers of a table, committed or not, ascending."""
         path = self._Path(self.table_dir(name))
         if not self._fs.exists(path):
             return []
-        out = []
-        for status in self._fs.listStatus(path):
-            m = _VERSION.match(status.getPath().getName())
-            if m and status.isDirectory():
-                committed = self._fs.exists(self._Path(status.getPath(), MARKER))
-                out.append((int(m.group(1)), committed))
-        return sorted(out)
+        found = [_VERSION.match(status.getPath().getName()) for status in self._fs.listStatus(path)]
+        return sorted(int(m.group(1)) for m in found if m)
+
+    def _committed(self, name: str, version: int) -> bool:
+        return self._fs.exists(self._Path(self.version_dir(name, version), MARKER))
 
     def latest_version(self, name: str) -> int | None:
-        committed = [v for v, ok in self._versions(name) if ok]
-        return committed[-1] if committed else None
+        # the newest is nearly always committed, so older markers are not looked at
+        return next((v for v in reversed(self._numbers(name)) if self._committed(name, v)), None)
 
     def version_dir(self, name: str, version: int) -> str:
         return f"{self.table_dir(name)}/v{version:08d}"
@@ -112,14 +121,14 @@ class TableStore:
 
     def read_all(self, name: str, schema: T.StructType, part: str = "data") -> DataFrame:
         """Every committed version of a table together, for append-style tables such as per-batch rejects."""
-        paths = [f"{self.version_dir(name, v)}/{part}" for v, ok in self._versions(name) if ok]
+        paths = [f"{self.version_dir(name, v)}/{part}" for v in self._numbers(name) if self._committed(name, v)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def commit(self, name: str, parts: dict[str, DataFrame], meta: dict | None = None) -> int:
         """Write every part of a new version, then mark it committed; returns the version."""
-        existing = [v for v, _ in self._versions(name)]
+        existing = self._numbers(name)
         version = (existing[-1] + 1) if existing else 1
         vdir = self.version_dir(name, version)
         for part, df in parts.items():
@@ -133,8 +142,19 @@ class TableStore:
             out.close()
         if not self._fs.rename(tmp, self._Path(vdir, MARKER)):
             raise OSError(f"could not commit {vdir}")
+        self._written.setdefault(name, []).append(version)
         return version
 
+    def expire(self, name: str, keep: int = 2) -> None:
+        """Drop all but the last ``keep`` of the versions that this object committed itself.
+
+        Frames that still read a dropped version fail, so only tables whose older
+        versions nobody reads are expired.
+        """
+        written = self._written.get(name, [])
+        while len(written) > keep:
+            self._fs.delete(self._Path(self.version_dir(name, written.pop(0))), True)
+
     def write(self, name: str, df: DataFrame, meta: dict | None = None) -> DataFrame:
         """Commit df as the table's new version and return the committed rows."""
         version = self.commit(name, {"data": df}, meta)

@@ -64,6 +64,14 @@ def merge_rate_state(prev: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
+def new_rejects(store: TableStore, table: str, records: DataFrame) -> DataFrame:
+    """The refusals of a batch that no earlier batch of ``table`` has recorded: copies of a page may land apart."""
+    found = X.rejects_of(records)
+    past = store.read_all(table, found.schema, part="rejects").select("page_id", "row_no")
+    same = found["page_id"].eqNullSafe(past["page_id"]) & found["row_no"].eqNullSafe(past["row_no"])
+    return found.join(past, same, "left_anti")
+
+
 def run_stream(stream: DataFrame, handle, checkpoint: str) -> None:
     """Run ``handle(batch_df, batch_id)`` over everything available now, then stop."""
     q = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -84,12 +92,13 @@ def stream_rates_into(
         if batch_id <= _last_batch(store, "rate_state"):
             return
         records = store.write("rate_batch_records", X.rate_page_records(batch, catalog), {"batch_id": batch_id})
-        store.commit("rate_rejects", {"data": X.rejects_of(records)}, {"batch_id": batch_id})
         prev = store.read("rate_state", RATE_STATE)
         quotes = X.accepted_rates(records).select(*[f.name for f in RATE_STATE.fields])
         state = merge_rate_state(prev, quotes)
         rates = upsert_rates(stored, state)
-        store.commit("rate_state", {"data": state, "rates": rates}, {"batch_id": batch_id})
+        parts = {"data": state, "rates": rates, "rejects": new_rejects(store, "rate_state", records)}
+        store.commit("rate_state", parts, {"batch_id": batch_id})
+        store.expire("rate_batch_records", 1)
 
     run_stream(landed_stream(spark, folder, "rate_pages", files_per_batch), handle, f"{store.root}/_stream/rate_pages")
     if store.latest_version("rate_state") is None:
@@ -97,24 +106,27 @@ def stream_rates_into(
     return store.read("rate_state", schemas.RATES, part="rates")
 
 
-def stream_ingest_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """The rates table kept current from the rate pages read as a stream."""
+def stream_ingest_rates(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The rates table kept current from the rate pages read as a stream.
+
+    ``root`` is the folder of the job's tables and progress; a later run with the
+    same one takes up only what has landed since. Without it each run starts anew.
+    """
     p = RatePipeline(spark, folder)
-    store = p.store("stream_ingest_rates")
+    store = p.store("stream_ingest_rates", root)
     return stream_rates_into(spark, folder, p.landed.catalog, p.landed.stored_quotes, store)
 
 
-def stream_sync_directory(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The stored directory kept current from directory pages read as a stream."""
+def stream_sync_directory(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH, root: str | None = None) -> DataFrame:
+    """The stored directory kept current from directory pages read as a stream; ``root`` as in ``stream_ingest_rates``."""
     p = RatePipeline(spark, folder)
-    store = p.store("stream_sync_directory")
+    store = p.store("stream_sync_directory", root)
     order = ["fetched_at", "page_id", "row_no"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= _last_batch(store, "directory_state"):
             return
         records = X.directory_page_records(batch)
-        store.commit("directory_rejects", {"data": X.rejects_of(records)}, {"batch_id": batch_id})
         rows = records.where(F.col("row_no").isNotNull() & F.col("reason").isNull()).select(
             *[f.name for f in DIRECTORY_STATE.fields]
         )
@@ -124,7 +136,8 @@ def stream_sync_directory(spark: SparkSession, folder: str, files_per_batch: int
         state = both.groupBy("country").agg(w).select(
             "_w.page_id", "_w.row_no", "_w.fetched_at", "country", "_w.currency", "_w.alpha_code", "_w.numeric_code"
         )
-        store.commit("directory_state", {"data": state}, {"batch_id": batch_id})
+        rejects = new_rejects(store, "directory_state", records)
+        store.commit("directory_state", {"data": state, "rejects": rejects}, {"batch_id": batch_id})
 
     run_stream(
         landed_stream(spark, folder, "directory_pages", files_per_batch), handle, f"{store.root}/_stream/directory_pages"
@@ -133,17 +146,20 @@ def stream_sync_directory(spark: SparkSession, folder: str, files_per_batch: int
     return state.select(*[f.name for f in schemas.DIRECTORY.fields])
 
 
-def stream_relative_change(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_relative_change(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH, root: str | None = None) -> DataFrame:
     """Relative change kept current as rate pages stream in, against fixed baselines.
 
     The baselines are computed once (latest baselines of the standard anchor over
     the final rates). The table starts from the stored quotes; each batch
     recomputes the rows of the (currency, date) keys its quotes touch and
-    replaces them in a new committed version.
+    replaces them in a new committed version. ``root`` as in ``stream_ingest_rates``;
+    a restart keeps the baselines of the first run.
     """
     p = RatePipeline(spark, folder)
-    store = p.store("stream_relative_change")
-    baselines = store.write("baselines", p.latest_baselines)
+    store = p.store("stream_relative_change", root)
+    if store.latest_version("baselines") is None:
+        store.write("baselines", p.latest_baselines)
+    baselines = store.read("baselines", p.latest_baselines.schema)
     stored = p.landed.stored_quotes
     catalog = p.landed.catalog
 

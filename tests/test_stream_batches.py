@@ -58,7 +58,7 @@ def test_streams_over_several_batches_equal_batch_jobs(spark, data_dir, store_ro
     streamed = _sorted(streaming.stream_rates_into(spark, landing, t.catalog, t.stored_quotes, store, files_per_batch=1))
     assert store.metadata("rate_state")["batch_id"] == 3
     assert streamed == _sorted(ingest.ingest_rates(spark, landing))
-    batch_rejects = store.read_all("rate_rejects", schemas.REJECTS).distinct()
+    batch_rejects = store.read_all("rate_state", schemas.REJECTS, part="rejects")
     assert _sorted(batch_rejects) == _sorted(ingest.extraction_rejects(spark, landing))
     # restart from the checkpoint: nothing new, nothing changes
     assert _sorted(streaming.stream_rates_into(spark, landing, t.catalog, t.stored_quotes, store, files_per_batch=1)) == streamed
