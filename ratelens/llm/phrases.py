@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.llm.components import new_folder, stored
+from ratelens.llm.joins import join_counted
 from ratelens.llm.texts import map_texts, ranges, read_documents, slices
 
 WINDOW = 50
@@ -195,17 +196,22 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, phrase: int = PHRASE)
     root = new_folder(docs.sparkSession, "repeats")
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     prints = stored(_prints(docs.withColumn("doc_id", F.col("doc_id").cast("bigint")), window, phrase), f"{root}/prints")
-    copies = prints.where(F.col("n_words") >= window).groupBy("sha256").agg(F.min("doc_id").alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = stored(prints.select("doc_id", "sha256").join(copies, "sha256").where("doc_id > original").select("doc_id"), f"{root}/copies")
+    number = F.count(F.lit(1)).alias("n")
+    originals = prints.where(F.col("n_words") >= window).groupBy("sha256").agg(F.min("doc_id").alias("original"), number).where("n > 1")
+    originals = stored(originals, f"{root}/originals")
+    later = stored(join_counted(prints.select("doc_id", "sha256"), originals, ["sha256"]).where("doc_id > original").select("doc_id"), f"{root}/copies")
 
     filed = prints.join(later, "doc_id", "left_anti").select("doc_id", F.explode(F.arrays_zip("keys", "places")).alias("p")).select("doc_id", "p.keys", "p.places")
-    recurring = filed.groupBy("keys").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("keys")
-    places = filed.join(recurring, "keys").groupBy("doc_id").agg(F.collect_list("places").alias("places"))
+    filed = stored(filed, f"{root}/filed")
+    recurring = filed.groupBy("keys").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), number).where("a < b").select("keys", "n")
+    recurring = stored(recurring, f"{root}/recurring")
+    places = join_counted(filed, recurring, ["keys"]).groupBy("doc_id").agg(F.collect_list("places").alias("places"))
     marked = stored(texts.join(places, "doc_id"), f"{root}/marked")
 
     windows = stored(_windows(marked, window, phrase), f"{root}/windows")
-    confirmed = windows.groupBy("h", "l").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last")).where("original < last")
-    firsts = windows.join(confirmed, ["h", "l"]).where("doc_id > original").groupBy("doc_id").agg(F.collect_list("first").alias("firsts"))
+    confirmed = windows.groupBy("h", "l").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"), number).where("original < last")
+    confirmed = stored(confirmed.drop("last"), f"{root}/confirmed")
+    firsts = join_counted(windows, confirmed, ["h", "l"]).where("doc_id > original").groupBy("doc_id").agg(F.collect_list("first").alias("firsts"))
     cut = _cut(marked.select("doc_id", "text").join(firsts, "doc_id"), window)
 
     whole = F.array(F.struct(F.lit(0).cast("bigint").alias("first"), F.col("n_words").alias("end")))

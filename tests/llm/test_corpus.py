@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from ratelens.llm import decontamination, fertility, grading, licenses, mixing, phrases, sharding, simhash, token_counts, token_files
 from ratelens.llm.components import connected_components, new_folder
+from ratelens.llm.joins import join_counted
 
 SPLIT = re.compile(r"[^\x20\x09-\x0D]+")
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -202,6 +203,17 @@ def test_components_of_a_long_path(spark):
     assert found == {i: 10 for i in range(10, 61)} | {100: 100, 101: 100, 102: 100}
 
 
+@pytest.mark.parametrize("common", [1, 4, 1000])
+def test_frequent_keys_join_like_others(spark, common):
+    keys = [1] * 60 + [2] * 30 + [3, 3, 4, None]
+    rows = spark.createDataFrame(list(enumerate(keys)), "id int, k int")
+    counted = spark.createDataFrame([(1, 60, "a"), (2, 30, "b"), (3, 2, "c"), (9, 1, "d")], "k int, n bigint, name string")
+    found = join_counted(rows, counted, ["k"], common)
+    assert found.columns == ["k", "id", "name"]
+    assert sorted((r.id, r.name) for r in found.collect()) == [(i, "abc"[k - 1]) for i, k in enumerate(keys) if k in (1, 2, 3)]
+    assert join_counted(rows, counted.limit(0), ["k"], common).count() == 0
+
+
 def test_repeated_passages_equal_brute_force(docs, rows, none):
     first, expected = {}, {}
     for doc, text, *_ in rows:
