@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.llm.components import connected_components, new_folder, stored
+from ratelens.llm.joins import join_counted
 from ratelens.llm.texts import map_texts, ranges, read_documents
 
 SHINGLE = 4
@@ -127,11 +128,11 @@ def near_duplicates(docs: DataFrame, length: int = SHINGLE, distance: int = DIST
     root = new_folder(docs.sparkSession, "simhash")
     work = lambda texts: {"fp": fingerprints(texts, length).view(np.int64)}
     prints = stored(map_texts(docs, work, {"fp": pa.int64()}, "fp bigint"), f"{root}/fingerprints")
-    groups = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("id")), f"{root}/distinct")
+    groups = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("n")), f"{root}/distinct")
     found = hamming_links(groups.where("id is not null"), distance, segments or choose_segments(groups.count(), distance))
     components = connected_components(found)
-    named = groups.join(components, "id", "left").select("fp", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(named, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    named = stored(groups.join(components, "id", "left").select("fp", "n", F.coalesce("component", "id").alias("component_id")), f"{root}/named")
+    return join_counted(prints, named, ["fp"]).select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
