@@ -1,8 +1,9 @@
-"""Scans of landed tables, always with their declared schema.
+"""Scans of landed tables, checked against their declared schema.
 
 A folder of landed tables holds one Parquet dataset per table, named
-``<table>.parquet``. Reads never infer: the declared schema is passed to the
-reader, and a file whose columns do not match fails the read.
+``<table>.parquet``. A table that lacks a declared column, or has it with another
+type, fails the read. A column that only some of a table's files lack reads as
+NULL in their rows.
 """
 
 from __future__ import annotations
