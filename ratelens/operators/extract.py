@@ -1,9 +1,9 @@
 """Extraction of landed HTML pages into typed rows, with a reject for everything refused.
 
 All steps are narrow (one page per row, native expressions): the catalog lookup
-is a hash join against a small dimension, so pages are never shuffled. Only the
-de-duplication of pages landed twice shuffles, and it moves the small extracted
-records, never the page bodies.
+is a hash join against a small dimension, so pages are never shuffled. Where pages
+may be landed twice, removing the copies shuffles the small extracted records;
+``distinct=True`` says that each page_id occurs once, and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -24,45 +24,32 @@ PAGE_REASONS = ["status", "unknown_currency", "no_table", "nested_table", "ragge
 RECORD_REASONS = ["bad_date", "bad_number"]
 
 
-def extract_table_rows(pages: DataFrame, n_cols: int = RATE_COLUMNS, css_class: str | None = ARCHIVE_CLASS) -> DataFrame:
+def extract_table_rows(pages: DataFrame, n_cols: int = RATE_COLUMNS, css_class: str | None = ARCHIVE_CLASS,
+                       distinct: bool = False) -> DataFrame:
     """Cut each page's first matching table into records of n_cols cleaned cell texts.
 
     Pages without the table, with a nested table, or whose cell count is not a
     multiple of n_cols give no rows. Returns ``page_id, row_no, cell_1..cell_n``;
     an empty cell is the empty string. Pages landed twice count once.
     """
-    t = with_table_cells(spread_pages(pages).select("page_id", "html"), css_class=css_class)
+    t = with_table_cells(pages.select("page_id", "html"), css_class=css_class)
     ok = F.col("t_found") & ~F.col("t_nested") & ((F.size("t_cells") % n_cols) == 0)
     rows = t.where(ok).select("page_id", F.inline(cut_records(F.col("t_cells"), n_cols)))
     cells = [f"cell_{k + 1}" for k in range(n_cols)]
     rows = rows.select("page_id", "row_no", *[clean_text(F.col(c)).alias(c) for c in cells])
-    return rows.dropDuplicates(["page_id", "row_no"])
+    return rows if distinct else rows.dropDuplicates(["page_id", "row_no"])
 
 
-def table_cells(pages: DataFrame, css_class: str | None = ARCHIVE_CLASS) -> DataFrame:
+def table_cells(pages: DataFrame, css_class: str | None = ARCHIVE_CLASS, distinct: bool = False) -> DataFrame:
     """Every ``<td>`` of each page's matching table, ragged and nested tables included.
 
     One row per cell: ``page_id, cell_no`` (from 1, document order) and its cleaned
     ``text``. A nested table's cells are part of the enclosing cell's text.
     """
-    t = with_table_cells(spread_pages(pages).select("page_id", "html"), css_class=css_class)
+    t = with_table_cells(pages.select("page_id", "html"), css_class=css_class)
     cells = t.where("t_found").select("page_id", F.posexplode("t_cells").alias("pos", "raw"))
-    return cells.select(
-        "page_id", (F.col("pos") + 1).cast("int").alias("cell_no"), clean_text(F.col("raw")).alias("text")
-    ).dropDuplicates(["page_id", "cell_no"])
-
-
-def spread_pages(pages: DataFrame) -> DataFrame:
-    """Pages spread over at least the cluster's default parallelism.
-
-    Parsing is CPU-bound per page. A large landing area is already read as many
-    file splits, and is left as it is (no shuffle of page bodies); only an input
-    with fewer splits than task slots, such as one small file, is spread round-robin.
-    """
-    slots = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < slots:
-        return pages.repartition(slots)
-    return pages
+    cells = cells.select("page_id", (F.col("pos") + 1).cast("int").alias("cell_no"), clean_text(F.col("raw")).alias("text"))
+    return cells if distinct else cells.dropDuplicates(["page_id", "cell_no"])
 
 
 def _page_records(t: DataFrame, page_reason, n_cols: int) -> DataFrame:
@@ -99,7 +86,7 @@ def rate_page_records(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     Pages landed twice are not de-duplicated here; see ``extract_rates``.
     """
     cat = small_dimension(catalog.select("currency_id", "currency"))
-    p = spread_pages(pages).select(
+    p = pages.select(
         "page_id", "request_id", "status", "fetched_at", "html",
         url_query_param(F.col("url"), "cur").alias("currency_id"),
     ).join(cat, "currency_id", "left")
@@ -206,7 +193,7 @@ def directory_page_records(pages: DataFrame) -> DataFrame:
     not a multiple of four). Cells empty after cleaning become NULL; the numeric
     code is the integer of an all-digit cell (``036`` gives 36), else NULL.
     """
-    t = with_table_cells(spread_pages(pages).select("page_id", "status", "fetched_at", "html"), css_class=None)
+    t = with_table_cells(pages.select("page_id", "status", "fetched_at", "html"), css_class=None)
     page_reason = (
         F.when(F.col("status").isNull() | (F.col("status") != 200), "status")
         .when(~F.col("t_found"), "no_table")

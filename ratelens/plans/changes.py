@@ -13,6 +13,7 @@ from ratelens.operators import baselines as B
 from ratelens.operators import compare as C
 from ratelens.operators import reports as R
 from ratelens.operators.merge import upsert
+from ratelens.operators.rates import filter_dates
 from ratelens.plans.pipeline import ANCHOR, BACKFILL_END, BACKFILL_START, RatePipeline
 from ratelens.sources.store import TableStore
 
@@ -129,11 +130,9 @@ def pivot_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """The chart matrix of the series countries that list a single currency."""
     p = RatePipeline(spark, folder)
     multi = C.multi_currency_countries(p.current_rows).select("country")
-    names = _series_countries(p).join(multi, "country", "left_anti")
     # the pivot's column names: a bounded list of country names
-    values = [r["country"] for r in names.collect()]
-    series = C.country_series(p.backfill, names, SERIES_START, SERIES_END)
-    return C.pivot_by_country(series, values)
+    names = [r["country"] for r in _series_countries(p).join(multi, "country", "left_anti").collect()]
+    return C.pivot_by_country(filter_dates(p.backfill, SERIES_START, SERIES_END), names)
 
 
 def relative_change_extremes(spark: SparkSession, folder: str) -> DataFrame:

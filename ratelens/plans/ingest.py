@@ -18,6 +18,7 @@ from ratelens.operators.rates import conform_rates, filter_dates, latest_quotes
 from ratelens.operators.rates import quoted_currencies as _quoted
 from ratelens.operators.rates import upsert_rates as _upsert_rates
 from ratelens.plans.pipeline import BACKFILL_END, BACKFILL_START, RatePipeline
+from ratelens.sources.inputs import read_crawled_pages
 from ratelens.sources.inputs import read_pages as _read_pages
 from ratelens.sources.store import TableStore
 
@@ -59,7 +60,18 @@ def ingest_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The rates table after ingesting every landed rate page (one row per currency and date)."""
     p = RatePipeline(spark, folder)
     t = p.landed
-    return ingest_rates_job(spark, t.rate_pages, t.catalog, t.stored_quotes, p.store("ingest_rates"))
+    return ingest_rates_job(spark, t.dealt(t.rate_pages), t.catalog, t.stored_quotes, p.store("ingest_rates"))
+
+
+def ingest_page_files(spark: SparkSession, pages_path: str, index: DataFrame, folder: str, root: str | None = None) -> DataFrame:
+    """The rates table after ingesting raw page files, as a crawler saves response bodies.
+
+    ``index`` names each file's page id, url, status and fetch time; ``folder`` has the
+    catalog and the stored quotes, ``root`` is the folder of the written tables.
+    """
+    p = RatePipeline(spark, folder)
+    pages = read_crawled_pages(spark, pages_path, index)
+    return ingest_rates_job(spark, pages, p.landed.catalog, p.landed.stored_quotes, p.store("ingest_page_files", root))
 
 
 def _single_use(spark: SparkSession, folder: str) -> RatePipeline:
@@ -79,11 +91,13 @@ def extraction_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_table_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return X.extract_table_rows(RatePipeline(spark, folder).landed.rate_pages, X.RATE_COLUMNS, X.ARCHIVE_CLASS)
+    p = RatePipeline(spark, folder)
+    return X.extract_table_rows(p.rate_pages, X.RATE_COLUMNS, X.ARCHIVE_CLASS, p.distinct)
 
 
 def clean_cells(spark: SparkSession, folder: str) -> DataFrame:
-    return X.table_cells(RatePipeline(spark, folder).landed.rate_pages, X.ARCHIVE_CLASS)
+    p = RatePipeline(spark, folder)
+    return X.table_cells(p.rate_pages, X.ARCHIVE_CLASS, p.distinct)
 
 
 def _table_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +144,7 @@ def latest_quotes_query(spark: SparkSession, folder: str) -> DataFrame:
 def union_batches_query(spark: SparkSession, folder: str) -> DataFrame:
     """Quotes of request-driven pages ('request') and scheduled backfill pages ('backfill')."""
     p = RatePipeline(spark, folder)
-    q = p.quotes.dropDuplicates(["page_id", "row_no"])
+    q = p.quotes
     cols = ["page_id", "row_no", "currency", "rate_date", "nominal", "rate", "daily_change"]
     return union_batches(
         {
@@ -183,11 +197,16 @@ def quoted_currencies(spark: SparkSession, folder: str) -> DataFrame:
 
 def rate_history(spark: SparkSession, folder: str) -> DataFrame:
     """Quotes of the catalog currency with the smallest id, 2022-02-01 to 2024-02-01."""
-    p = RatePipeline(spark, folder)
-    first = p.landed.catalog.orderBy("currency_id").limit(1).select("currency")
-    r = p.rates.join(first, "currency", "left_semi")
+    t = RatePipeline(spark, folder).landed
+    first = t.catalog.orderBy("currency_id").limit(1).select("currency")
+    # only pages of this currency are parsed, found by the id in their url
+    named = t.catalog.join(first, "currency", "left_semi").select("currency_id", "currency")
+    asked = url_query_param(F.col("url"), "cur")
+    pages = t.rate_pages.join(F.broadcast(named.select("currency_id")), asked == F.col("currency_id"), "left_semi")
+    stored = t.stored_quotes.join(first, "currency", "left_semi")
+    rates = _upsert_rates(stored, latest_quotes(X.accepted_rates(X.rate_page_records(t.dealt(pages), named))))
     return (
-        filter_dates(r, BACKFILL_START, BACKFILL_END)
+        filter_dates(rates, BACKFILL_START, BACKFILL_END)
         .select("rate_date", "nominal", "rate", "daily_change")
         .orderBy("rate_date")
     )

@@ -30,7 +30,7 @@ from ratelens.operators import baselines as B
 from ratelens.operators import extract as X
 from ratelens.operators.joins import small_dimension
 from ratelens.operators.rates import latest_quotes, upsert_rates
-from ratelens.sources.inputs import LandedTables
+from ratelens.sources.inputs import LandedTables, without_copies
 from ratelens.sources.store import TableStore, default_root
 
 ANCHOR = dt.date(2022, 2, 1)
@@ -70,20 +70,35 @@ class RatePipeline:
 
     # rate pages ------------------------------------------------------------------
 
+    @cached_property
+    def _without_copies(self) -> DataFrame | None:
+        return without_copies(self.landed.rate_pages)
+
+    @property
+    def distinct(self) -> bool:
+        """Whether ``rate_pages`` has each page once; else the extracted rows are made distinct."""
+        return self._without_copies is not None
+
+    @cached_property
+    def rate_pages(self) -> DataFrame:
+        """The landed rate pages to extract, without copies as far as these can be listed."""
+        return self.landed.dealt(self._without_copies if self.distinct else self.landed.rate_pages)
+
     @cached_property
     def rate_records(self) -> DataFrame:
         """Page rows and record rows of every landed rate page, with reasons."""
-        return self._keep("rate_records", X.rate_page_records(self.landed.rate_pages, self.landed.catalog))
+        return self._keep("rate_records", X.rate_page_records(self.rate_pages, self.landed.catalog))
 
     @cached_property
     def quotes(self) -> DataFrame:
-        """Accepted quotes with page, position and request; copies of a page repeat."""
-        return X.accepted_rates(self.rate_records).select(*X.EXTRACTED_RATE_COLUMNS, "request_id")
+        """Accepted quotes with page, position and request, one row per (page_id, row_no)."""
+        rows = X.accepted_rates(self.rate_records).select(*X.EXTRACTED_RATE_COLUMNS, "request_id")
+        return rows if self.distinct else rows.dropDuplicates(["page_id", "row_no"])
 
     @cached_property
     def extracted(self) -> DataFrame:
         """``extract_rates`` output: one row per (page_id, row_no)."""
-        return self.quotes.select(*X.EXTRACTED_RATE_COLUMNS).dropDuplicates(["page_id", "row_no"])
+        return self.quotes.select(*X.EXTRACTED_RATE_COLUMNS)
 
     @cached_property
     def latest(self) -> DataFrame:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratelens.operators import extract as X
+from ratelens.operators import gaps as G
+from ratelens.operators import movements
 from ratelens.operators import reports as R
 from ratelens.plans.pipeline import RatePipeline
 
@@ -56,3 +59,25 @@ def monthly_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejects_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return R.rejects_by_day(RatePipeline(spark, folder, materialize=False).rate_records)
+
+
+def currency_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely each two currencies move together."""
+    return movements.currency_correlations(RatePipeline(spark, folder).rates)
+
+
+def _gaps(p: RatePipeline) -> DataFrame:
+    accepted = X.page_outcomes(p.rate_records).where("reason IS NULL").select("page_id", "currency", "fetched_at")
+    urls = p.landed.rate_pages.select("page_id", "url")
+    return G.posting_gaps(p.rates, p.landed.posting_days, G.fetched_spans(accepted.join(urls, "page_id")))
+
+
+def posting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Posting days inside a currency's quoted span without a stored quote, and whether they were ever fetched."""
+    return _gaps(RatePipeline(spark, folder))
+
+
+def plan_gap_fetches(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive urls to fetch so that no posting day stays unasked for."""
+    p = RatePipeline(spark, folder)
+    return G.gap_fetches(_gaps(p), p.landed.posting_days, p.landed.catalog)

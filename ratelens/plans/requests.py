@@ -147,7 +147,9 @@ def compare_countries(spark: SparkSession, folder: str) -> DataFrame:
 def compare_request_matrices(spark: SparkSession, folder: str) -> DataFrame:
     p = RatePipeline(spark, folder)
     reqs = p.landed.compare_requests
-    return C.request_matrices(C.compare_countries(p.backfill, reqs), reqs)
+    # several steps read the joined rows, so they are stored once
+    rows = p.store("compare_request_matrices").write("request_rows", C.compare_countries(p.backfill, reqs))
+    return C.request_matrices(rows, reqs)
 
 
 def filter_countries(spark: SparkSession, folder: str) -> DataFrame:

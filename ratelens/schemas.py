@@ -42,6 +42,11 @@ DIRECTORY_PAGES = _struct(
 
 CATALOG = _struct(("currency_id", _S), ("currency", _S))
 
+POSTING_DAYS = _struct(("posting_date", _D))
+
+# What a crawler notes of each page file that it saved.
+CRAWL_INDEX = _struct(("file_name", _S), ("page_id", _L), ("url", _S), ("status", _I), ("fetched_at", _TS))
+
 FETCH_REQUESTS = _struct(
     ("request_id", _L),
     ("currency_id", _S),
@@ -124,8 +129,21 @@ LANDED = {
     "rate_pages": RATE_PAGES,
     "directory_pages": DIRECTORY_PAGES,
     "quote_currencies": CATALOG,
+    "posting_days": POSTING_DAYS,
     "stored_quotes": RATES,
     "stored_baselines": BASELINES,
     "fetch_requests": FETCH_REQUESTS,
     "compare_requests": COMPARE_REQUESTS,
 }
+
+# Landed columns that are never NULL. A file that lacks one of them would read as NULL.
+REQUIRED = {
+    "rate_pages": ["page_id", "url", "status", "html", "fetched_at"],
+    "directory_pages": ["page_id", "url", "status", "html", "fetched_at"],
+    "quote_currencies": ["currency_id", "currency"],
+    "posting_days": ["posting_date"],
+    "stored_quotes": ["currency", "rate_date", "nominal", "rate"],
+    "stored_baselines": ["country", "currency", "baseline_date", "baseline_rate"],
+    "fetch_requests": ["request_id", "currency_id", "requested_at"],
+    "compare_requests": ["request_id", "requested_at"],
+}

@@ -1,19 +1,24 @@
 """Scans of landed tables, checked against their declared schema.
 
 A folder of landed tables holds one Parquet dataset per table, named
-``<table>.parquet``. A table that lacks a declared column, or has it with another
-type, fails the read. A column that only some of a table's files lack reads as
-NULL in their rows.
+``<table>.parquet``.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens import schemas
+from ratelens.operators.joins import small_dimension
+
+
+PAGE_PARTITIONS = "spark.ratelens.page.partitions"
+# (id, place) pairs of this number take some 100 MB on each executor
+MOST_REPEATED_PAGES = 2_000_000
 
 
 def table_path(folder: str, name: str) -> str:
@@ -21,29 +26,24 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one landed table with its declared schema.
+    """Read one landed table with its declared schema, which is never inferred.
 
-    Parquet columns are matched by name; a column present in the schema but of
-    another type fails the read rather than silently yielding NULLs. Fetch and
-    request times are kept as stored, without a time zone (``TIMESTAMP_NTZ``),
-    so results do not depend on the session's time zone.
+    A file with a column of another type fails the read, and so does a NULL in a
+    required column (``schemas.REQUIRED``), which is also what a file without that
+    column gives. Parquet keeps the number of NULLs of each row group in the file
+    footer, so the check reads no values of sound files. Page bodies are checked as they
+    are used, since not every writer counts NULLs of long values.
     """
-    schema = schemas.LANDED[name]
     path = table_path(folder, name)
-    actual = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
-    missing = [f.name for f in schema.fields if f.name not in actual]
-    if missing:
-        raise ValueError(f"{path}: missing columns {missing}")
-    cols = []
-    for f in schema.fields:
-        src = actual[f.name]
-        same_kind = src == f.dataType or (
-            src.typeName() in ("timestamp", "timestamp_ntz") and f.dataType.typeName() in ("timestamp", "timestamp_ntz")
-        )
-        if not same_kind:
-            raise ValueError(f"{path}: column {f.name} is {src.simpleString()}, expected {f.dataType.simpleString()}")
-        cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-    return spark.read.parquet(path).select(*cols)
+    table = spark.read.schema(schemas.LANDED[name]).parquet(path)
+    required = schemas.REQUIRED[name]
+    any_null = reduce(or_, [F.col(c).isNull() for c in required if c != "html"])
+    if not table.where(any_null).limit(1).isEmpty():
+        raise ValueError(f"{path}: a file lacks one of the columns {required} or has NULLs in it")
+    if "html" in required:
+        missing = F.raise_error(F.lit(f"{path}: a file lacks the column html or has NULLs in it")).cast("string")
+        table = table.withColumn("html", F.coalesce("html", missing))
+    return table
 
 
 def read_pages(spark: SparkSession, folder: str, name: str = "rate_pages") -> DataFrame:
@@ -68,12 +68,48 @@ def read_page_files(spark: SparkSession, path: str, charset: str = "UTF-8", glob
     )
 
 
+def read_crawled_pages(spark: SparkSession, path: str, index: DataFrame) -> DataFrame:
+    """Page files with the url, status and fetch time that the crawl index has for them, as ``rate_pages`` rows.
+
+    Each file is one page, whatever line breaks it holds. ``index`` has the columns of
+    ``schemas.CRAWL_INDEX``; a file that it does not name is left out, and so is an empty file. It is broadcast
+    while it is small, so that page bodies stay where they are read.
+    """
+    files = read_page_files(spark, path, glob="*").select(F.element_at(F.split("url", "/"), -1).alias("file_name"), "html")
+    pages = files.join(small_dimension(index), "file_name")
+    return pages.select("page_id", F.lit(None).cast("bigint").alias("request_id"), "url", "status", "html", "fetched_at")
+
+
+def without_copies(pages: DataFrame, most: int = MOST_REPEATED_PAGES) -> DataFrame | None:
+    """Landed pages with one row per page_id, or None when more than ``most`` ids are repeated.
+
+    Copies are told by the page_id alone. Only the ids are shuffled; the place of the
+    copy to keep is broadcast for the repeated ones, so page bodies are read once and stay where they are.
+    """
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    placed = pages.select("page_id", place.alias("place")).groupBy("page_id").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("kept"))
+    repeated = placed.where("n > 1").select("page_id", "kept")
+    if repeated.limit(most + 1).count() > most:
+        return None
+    marked = pages.withColumn("place", place).join(F.broadcast(repeated), "page_id", "left")
+    return marked.where("kept IS NULL OR kept = place").select(*pages.columns)
+
+
 class LandedTables:
-    """The landed tables of one folder, each read lazily with its declared schema."""
+    """The landed tables of one folder, each read lazily with its declared schema.
+
+    Pages are parsed where they are read. ``page_partitions`` deals them over so many
+    tasks first, for a landing area of a few small files; a large one needs none.
+    It defaults to the session's ``spark.ratelens.page.partitions``.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, page_partitions: int | None = None):
         self.spark = spark
         self.folder = folder
+        self.page_partitions = page_partitions or int(spark.conf.get(PAGE_PARTITIONS, "0"))
+
+    def dealt(self, pages: DataFrame) -> DataFrame:
+        return pages.repartition(self.page_partitions) if self.page_partitions else pages
 
     def _read(self, name: str) -> DataFrame:
         return read_landed(self.spark, self.folder, name)
@@ -90,6 +126,10 @@ class LandedTables:
     def catalog(self) -> DataFrame:
         return self._read("quote_currencies")
 
+    @cached_property
+    def posting_days(self) -> DataFrame:
+        return self._read("posting_days")
+
     @cached_property
     def stored_quotes(self) -> DataFrame:
         return self._read("stored_quotes")

@@ -15,6 +15,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.ratelens.page.partitions", "4")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
