@@ -36,7 +36,11 @@ KEY = schemas.RELATIVE_CHANGE_KEY
 def request_offers(
     requests: DataFrame, baselines: DataFrame, request_quotes: DataFrame
 ) -> DataFrame:
-    """The relative change rows each request offers.
+    """The relative change rows that requests offer, without those that cannot change anything.
+
+    A request that brings the same rate for a currency and date as the one before it
+    changes no country's row, so only the points where a rate changes are fanned out
+    to the countries.
 
     ``baselines`` are latest baselines (one per country and currency);
     ``request_quotes`` are accepted extracted quotes with their page's
@@ -59,11 +63,13 @@ def request_offers(
         "request_id", "currency", "rate_date", "fetched_at", "page_id", "row_no", "rate"
     ).join(wanted, ["request_id", "currency"], "left_semi")
     q = last_write_wins(q, ["request_id", "currency", "rate_date"], ["fetched_at", "page_id", "row_no"])
-    offers = q.join(b, "currency", "inner").select(
-        "request_id", "country", "currency", "rate_date", "rate",
+    q = q.join(requests.select("request_id", "requested_at"), "request_id", "inner")
+    in_turn = Window.partitionBy("currency", "rate_date").orderBy("requested_at", "request_id")
+    q = q.withColumn("_before", F.lag("rate").over(in_turn)).where("_before IS NULL OR _before <> rate")
+    return q.join(b, "currency", "inner").select(
+        "request_id", "requested_at", "country", "currency", "rate_date", "rate",
         relative_change(F.col("rate"), F.col("baseline_rate")).alias("rel_change"),
     )
-    return offers.join(requests.select("request_id", "requested_at"), "request_id", "inner")
 
 
 def change_log(start: DataFrame, offers: DataFrame) -> DataFrame:
