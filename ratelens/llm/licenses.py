@@ -3,8 +3,10 @@
 A file's licence is read from its own notices: lines that speak of licensing,
 or the whole text of a licence file. Notices are compared with known licence
 texts by the cosine of sparse TF-IDF vectors, so small changes of wording do not
-matter. A file without a notice of its own takes the licence of the nearest
-directory above it that holds a licence file.
+matter. Licence files are compared with complete licence texts first
+(``license_texts/``), then with short notices. A file without a notice of its own
+takes the licence of the nearest directory above it that holds a licence file,
+also if that one's licence is unknown.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +22,12 @@ from pyspark.sql import functions as F
 TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)*"
 MENTION = r"(?i)licen[sc]e|copyright|copyleft|spdx-|permission is hereby granted|redistribution and use|public domain"
 LICENSE_FILE = r"(?i)^(un)?licen[sc]e|^copying|^copyright|^notice"
+# of these, also one with unknown terms governs its directory: LICENSE, COPYING.md or LICENSE-APACHE-2.0, but not NOTICE or licenses.py
+TERMS_FILE = r"(?i)^((un)?licen[sc]es?|copying|copyright)([-_][^.]*(\.[0-9]+)*)?(\.(txt|md|markdown|rst|html?|lesser))?$"
+UNKNOWN = "unknown"
 LEAST_COSINE = 0.5
+# complete licences share their common words: with one that is not listed the cosine reaches 0.8, with a copy that has a few changes 0.9
+LEAST_TEXT_COSINE = 0.85
 
 # opening words and customary short notices of public licences
 TEMPLATES = [
@@ -41,6 +49,12 @@ TEMPLATES = [
 ]
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """Names and complete texts of public licences."""
+    files = sorted((resources.files(__package__) / "license_texts").iterdir(), key=lambda f: f.name)
+    return [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files if f.name.endswith(".txt")]
+
+
 def template_weights(templates: list[tuple[str, str]]) -> tuple[list[tuple[str, str, float]], dict[str, float], float]:
     """(template, term, unit weight) rows, the rarity of each term, and that of a term no template has."""
     terms = [Counter(re.findall(TERM, text.lower())) for _, text in templates]
@@ -66,7 +80,7 @@ def match_notices(notices: DataFrame, templates: list[tuple[str, str]] = TEMPLAT
     counts = notices.select(key, F.explode(F.regexp_extract_all(F.lower("notice"), F.lit(f"({TERM})"))).alias("term")).groupBy("key", "term").agg(F.count(F.lit(1)).alias("n"))
     valued = counts.join(rare, "term", "left").withColumn("value", F.col("n") * F.coalesce("rarity", F.lit(unseen)))
     norms = valued.groupBy("key").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"))
-    products = valued.join(weights, "term").groupBy("key", "template", "license").agg(F.sum(F.col("value") * F.col("weight")).alias("product"))
+    products = valued.join(F.broadcast(weights), "term").groupBy("key", "template", "license").agg(F.sum(F.col("value") * F.col("weight")).alias("product"))
     similar = products.join(norms, "key").withColumn("cosine", F.round(F.col("product") / F.col("norm"), 9)).where(F.col("cosine") >= least)
     best = similar.groupBy("key").agg(F.min(F.struct((-F.col("cosine")).alias("c"), "license")).alias("b"))
     return best.select("key", F.col("b.license").alias("license"), (-F.col("b.c")).alias("cosine"))
@@ -84,7 +98,9 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     path, license, cosine, origin (``own``, ``inherited`` or ``none``) and
     licensed_by, the directory of the licence file that an inherited one comes from.
 
-    NULL and empty texts have no notices. A file without a path inherits
+    A licence file that is like no known text has the license ``unknown`` and no
+    cosine, and so have the files that inherit from it. NULL and empty texts have
+    no notices; a licence file without text is unknown too. A file without a path inherits
     nothing. Repeated rows of one doc_id and path count as one file; other
     columns are ignored; an empty table gives an empty result.
     """
@@ -92,12 +108,16 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     name = F.regexp_extract(path, r"([^/]*)$", 1)
     is_license = F.coalesce(name.rlike(LICENSE_FILE), F.lit(False))
     mentions = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(MENTION))
-    read = files.select("doc_id", path.alias("path"), is_license.alias("is_license"), F.when(is_license, F.array("text")).otherwise(F.array_distinct(mentions)).alias("notices"))
-
-    lines = read.select("doc_id", "path", "is_license", F.explode("notices").alias("notice")).where("notice is not null")
-    known = match_notices(lines.select("notice").distinct(), templates, least)
-    found = lines.select("doc_id", "path", "is_license", F.xxhash64("notice").alias("key")).join(known, "key")
-    best = F.min(F.struct((-F.col("cosine")).alias("c"), "license"))
+    read = files.select("doc_id", path.alias("path"), is_license.alias("is_license"), F.when(is_license, F.array(F.coalesce("text", F.lit("")))).otherwise(F.array_distinct(mentions)).alias("notices"))
+
+    lines = read.select("doc_id", "path", "is_license", F.explode("notices").alias("notice"))
+    whole = match_notices(lines.where("is_license").select("notice").distinct(), full_texts(), LEAST_TEXT_COSINE)
+    short = match_notices(lines.select("notice").distinct(), templates, least)
+    known = whole.withColumn("rank", F.lit(0)).unionByName(short.withColumn("rank", F.lit(1)))
+    governs = F.col("is_license") & F.regexp_extract("path", r"([^/]*)$", 1).rlike(TERMS_FILE)
+    found = lines.select("doc_id", "path", "is_license", governs.alias("governs"), F.xxhash64("notice").alias("key")).join(known, "key", "left") \
+        .where("license is not null or governs").fillna({"license": UNKNOWN, "rank": 2})
+    best = F.min(F.struct("rank", (-F.col("cosine")).alias("c"), "license"))
     own = found.groupBy("doc_id", "path").agg(best.alias("own"))
 
     held = found.where("is_license").groupBy(parent(F.col("path")).alias("above")).agg(best.alias("held"))

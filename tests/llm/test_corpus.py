@@ -258,11 +258,26 @@ def test_licenses_are_read_and_inherited(spark, none):
     found = licenses.scan_licenses(spark.createDataFrame(files, "doc_id bigint, path string, text string")).collect()
     assert {r.doc_id: (r.license, r.origin, r.licensed_by) for r in found} == {
         1: ("MIT", "own", None), 2: ("MIT", "inherited", "a"), 3: ("Apache-2.0", "own", None), 4: ("GPL-3.0", "own", None),
-        5: ("GPL-3.0", "inherited", "a/b/d"), 6: (None, "none", None), 7: (None, "none", None), 8: ("MIT", "own", None), 9: (None, "none", None),
+        5: ("GPL-3.0", "inherited", "a/b/d"), 6: ("unknown", "own", None), 7: ("unknown", "inherited", "q"), 8: ("MIT", "own", None), 9: (None, "none", None),
     }
     assert licenses.scan_licenses(none.withColumn("path", F.lit("x"))).count() == 0
 
 
+def test_complete_license_texts_are_told_apart(spark):
+    # made-up tree: complete licences with an added owner and changed words, below an MIT root
+    texts = dict(licenses.full_texts())
+    files = [(0, "LICENSE", "Released under the MIT License.")]
+    for i, (name, text) in enumerate(texts.items(), 1):
+        files += [(2 * i, f"{name}/LICENSE", "Copyright (c) 2021 The Example Authors\n\n" + text.replace(" any ", " every ")), (2 * i + 1, f"{name}/src/x.py", "code")]
+    files += [(901, "own/COPYING", "Ask the owners before you use it."), (902, "own/x.py", "code"), (903, "tools/licenses.py", "code"), (904, "tools/x.py", "code")]
+    found = {r.doc_id: (r.license, r.origin) for r in licenses.scan_licenses(spark.createDataFrame(files, "doc_id bigint, path string, text string")).collect()}
+    expected = {0: ("MIT", "own"), 901: ("unknown", "own"), 902: ("unknown", "inherited"), 903: ("MIT", "inherited"), 904: ("MIT", "inherited")}
+    for i, name in enumerate(texts, 1):
+        expected |= {2 * i: (name, "own"), 2 * i + 1: (name, "inherited")}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-3-Clause", "MIT"} <= set(texts)
+    assert found == expected
+
+
 def test_pipeline_keeps_columns_and_shrinks(spark, data_dir):
     folder = f"{data_dir}/odd"
     docs = corpus_pipeline.read_documents(spark, folder)
