@@ -25,6 +25,9 @@ LICENSE_FILE = r"(?i)^(un)?licen[sc]e|^copying|^copyright|^notice"
 # of these, also one with unknown terms governs its directory: LICENSE, COPYING.md or LICENSE-APACHE-2.0, but not NOTICE or licenses.py
 TERMS_FILE = r"(?i)^((un)?licen[sc]es?|copying|copyright)([-_][^.]*(\.[0-9]+)*)?(\.(txt|md|markdown|rst|html?|lesser))?$"
 UNKNOWN = "unknown"
+RESERVED = "all-rights-reserved"
+# an owner's line that no terms follow; above a licence or a pointer to one it reserves nothing
+RESERVES = r"(?is)\ball\W+rights\W+reserved\b(?!.{0,300}(licen[sc]|redistribut|permission|permitted))"
 LEAST_COSINE = 0.5
 # complete licences share their common words: with one that is not listed the cosine reaches 0.8, with a copy that has a few changes 0.9
 LEAST_TEXT_COSINE = 0.85
@@ -98,6 +101,9 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     path, license, cosine, origin (``own``, ``inherited`` or ``none``) and
     licensed_by, the directory of the licence file that an inherited one comes from.
 
+    A file that reserves all rights and has no other notice has the license
+    ``all-rights-reserved`` and inherits nothing.
+
     A licence file that is like no known text has the license ``unknown`` and no
     cosine, and so have the files that inherit from it. NULL and empty texts have
     no notices; a licence file without text is unknown too. A file without a path inherits
@@ -108,15 +114,17 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     name = F.regexp_extract(path, r"([^/]*)$", 1)
     is_license = F.coalesce(name.rlike(LICENSE_FILE), F.lit(False))
     mentions = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(MENTION))
-    read = files.select("doc_id", path.alias("path"), is_license.alias("is_license"), F.when(is_license, F.array(F.coalesce("text", F.lit("")))).otherwise(F.array_distinct(mentions)).alias("notices"))
+    read = files.select("doc_id", path.alias("path"), is_license.alias("is_license"), F.when(is_license, F.array(F.coalesce("text", F.lit("")))).otherwise(F.array_distinct(mentions)).alias("notices"), F.coalesce(F.col("text").rlike(RESERVES), F.lit(False)).alias("reserves"))
 
-    lines = read.select("doc_id", "path", "is_license", F.explode("notices").alias("notice"))
+    notices = F.when(F.col("reserves"), F.array_append("notices", F.lit(RESERVED))).otherwise(F.col("notices"))
+    lines = read.select("doc_id", "path", "is_license", F.explode(notices).alias("notice"))
     whole = match_notices(lines.where("is_license").select("notice").distinct(), full_texts(), LEAST_TEXT_COSINE)
     short = match_notices(lines.select("notice").distinct(), templates, least)
-    known = whole.withColumn("rank", F.lit(0)).unionByName(short.withColumn("rank", F.lit(1)))
+    reserved = files.sparkSession.range(1).select(F.xxhash64(F.lit(RESERVED)).alias("key"), F.lit(RESERVED).alias("license"), F.lit(1.0).alias("cosine"), F.lit(2).alias("rank"))
+    known = whole.withColumn("rank", F.lit(0)).unionByName(short.withColumn("rank", F.lit(1))).unionByName(reserved)
     governs = F.col("is_license") & F.regexp_extract("path", r"([^/]*)$", 1).rlike(TERMS_FILE)
     found = lines.select("doc_id", "path", "is_license", governs.alias("governs"), F.xxhash64("notice").alias("key")).join(known, "key", "left") \
-        .where("license is not null or governs").fillna({"license": UNKNOWN, "rank": 2})
+        .where("license is not null or governs").fillna({"license": UNKNOWN, "rank": 3})
     best = F.min(F.struct("rank", (-F.col("cosine")).alias("c"), "license"))
     own = found.groupBy("doc_id", "path").agg(best.alias("own"))
 

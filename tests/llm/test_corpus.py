@@ -278,6 +278,25 @@ def test_complete_license_texts_are_told_apart(spark):
     assert found == expected
 
 
+def test_reserved_rights_are_not_inherited_over(spark):
+    # made-up files
+    owner = "Copyright 2021 The Example Authors of Some Long Name, Inc. and others. All rights reserved."
+    files = [
+        (1, "LICENSE", "Released under the MIT License."),
+        (2, "a.txt", "some words\nAll rights reserved.\nmore words"),
+        (3, "b.c", f"/* {owner} */\nint x;"),
+        (4, "c.go", f"// {owner}\n// Use of this source code is governed by a license that is in the LICENSE file."),
+        (5, "d.c", f"// {owner}\n// Licensed under the Apache License, Version 2.0."),
+        (6, "p/LICENSE", owner),
+        (7, "p/x.c", "int x;"),
+    ]
+    found = licenses.scan_licenses(spark.createDataFrame(files, "doc_id bigint, path string, text string")).collect()
+    assert {r.doc_id: (r.license, r.origin) for r in found} == {
+        1: ("MIT", "own"), 2: ("all-rights-reserved", "own"), 3: ("all-rights-reserved", "own"), 4: ("MIT", "inherited"),
+        5: ("Apache-2.0", "own"), 6: ("all-rights-reserved", "own"), 7: ("all-rights-reserved", "inherited"),
+    }
+
+
 def test_pipeline_keeps_columns_and_shrinks(spark, data_dir):
     folder = f"{data_dir}/odd"
     docs = corpus_pipeline.read_documents(spark, folder)
