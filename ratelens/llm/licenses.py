@@ -1,7 +1,7 @@
 """Licence scan of file trees.
 
-A file's licence is read from its own notices: lines that speak of licensing,
-or the whole text of a licence file. Notices are compared with known licence
+A file's licence is read from its own notices: paragraphs and lines that speak of
+licensing, or the whole text of a licence file. Notices are compared with known licence
 texts by the cosine of sparse TF-IDF vectors, so small changes of wording do not
 matter. Licence files are compared with complete licence texts first
 (``license_texts/``), then with short notices. A file without a notice of its own
@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)*"
 MENTION = r"(?i)licen[sc]e|copyright|copyleft|spdx-|permission is hereby granted|redistribution and use|public domain"
 LICENSE_FILE = r"(?i)^(un)?licen[sc]e|^copying|^copyright|^notice"
+# a paragraph ends before a line without letters and digits, such as an empty comment line
+PARAGRAPH_END = r"\n(?=[^\p{L}\p{N}\n]*(?:\n|$))"
+# the last line of a comment, with code right below it
+COMMENT_END = r"(?m)^([ \t]*(?://|#|--|;|%).*|.*(?:\*/|-->)[ \t\r]*)\n(?=[ \t]*[^\s/#;%*-])"
 # of these, also one with unknown terms governs its directory: LICENSE, COPYING.md or LICENSE-APACHE-2.0, but not NOTICE or licenses.py
 TERMS_FILE = r"(?i)^((un)?licen[sc]es?|copying|copyright)([-_][^.]*(\.[0-9]+)*)?(\.(txt|md|markdown|rst|html?|lesser))?$"
 UNKNOWN = "unknown"
@@ -40,7 +44,12 @@ TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("LGPL-2.0", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
@@ -55,7 +64,10 @@ TEMPLATES = [
 def full_texts() -> list[tuple[str, str]]:
     """Names and complete texts of public licences."""
     files = sorted((resources.files(__package__) / "license_texts").iterdir(), key=lambda f: f.name)
-    return [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files if f.name.endswith(".txt")]
+    texts = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files if f.name.endswith(".txt")}
+    # the Affero licence is the GPL under another name but for one section; the name tells them apart
+    texts["AGPL-3.0"] = texts["GPL-3.0"].replace("GNU General Public", "GNU Affero General Public")
+    return sorted(texts.items())
 
 
 def template_weights(templates: list[tuple[str, str]]) -> tuple[list[tuple[str, str, float]], dict[str, float], float]:
@@ -113,7 +125,10 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     path = F.trim(F.col("path"), F.lit("/"))
     name = F.regexp_extract(path, r"([^/]*)$", 1)
     is_license = F.coalesce(name.rlike(LICENSE_FILE), F.lit(False))
-    mentions = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(MENTION))
+    # lines count by themselves too, since running text around a notice can hide it
+    paragraphs = F.split(F.regexp_replace("text", COMMENT_END, "$1\n\n"), PARAGRAPH_END)
+    parts = F.transform(F.concat(paragraphs, F.split("text", "\n")), lambda part: F.trim(part, F.lit("\n")))
+    mentions = F.when(F.col("text").rlike(MENTION), F.filter(parts, lambda part: part.rlike(MENTION))).otherwise(F.array().cast("array<string>"))
     read = files.select("doc_id", path.alias("path"), is_license.alias("is_license"), F.when(is_license, F.array(F.coalesce("text", F.lit("")))).otherwise(F.array_distinct(mentions)).alias("notices"), F.coalesce(F.col("text").rlike(RESERVES), F.lit(False)).alias("reserves"))
 
     notices = F.when(F.col("reserves"), F.array_append("notices", F.lit(RESERVED))).otherwise(F.col("notices"))

@@ -297,6 +297,41 @@ def test_reserved_rights_are_not_inherited_over(spark):
     }
 
 
+def test_wrapped_headers_are_read_as_a_whole(spark):
+    # made-up sources below customary headers
+    header = """This {0} is free software; you can redistribute it and/or
+modify it under the terms of the GNU {1}General Public License
+as published by
+the Free Software Foundation; either version {2} of the License, or
+(at your option) any later version.
+
+This {0} is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU {1}General Public License for more details.
+
+You should have received a copy of the GNU {1}General Public License
+along with this {0}; if not, see <https://www.gnu.org/licenses/>."""
+    kinds = {"GPL-2.0": ("program", "", "2"), "GPL-3.0": ("program", "", "3"), "AGPL-3.0": ("program", "Affero ", "3"), "LGPL-2.0": ("library", "Library ", "2"), "LGPL-2.1": ("library", "Lesser ", "2.1"), "LGPL-3.0": ("library", "Lesser ", "3")}
+    code = "\n".join(f"value{i} = compute{i}(other{i})" for i in range(60))
+    files, expected = [], {}
+    for name, words in kinds.items():
+        text = header.format(*words)
+        short = text.split("\n\n")[0]
+        for style, source in {
+            "hash": "# " + text.replace("\n", "\n# ") + "\n\n" + code,
+            "star": "/*\n * " + text.replace("\n", "\n * ") + "\n */\n" + code,
+            "block": "/* " + text.replace("\n", "\n   ") + " */\n" + code,
+            "tight": "// " + short.replace("\n", "\n// ") + "\n" + code,
+            "tight block": "/* " + short.replace("\n", "\r\n   ") + " */\r\n" + code,
+        }.items():
+            files.append((len(files), f"{name}/{style}", source))
+            expected[f"{name}/{style}"] = name
+    found = licenses.scan_licenses(spark.createDataFrame(files, "doc_id bigint, path string, text string")).collect()
+    assert {r.path: r.license for r in found} == expected
+    assert min(r.cosine for r in found) > 0.9
+
+
 def test_pipeline_keeps_columns_and_shrinks(spark, data_dir):
     folder = f"{data_dir}/odd"
     docs = corpus_pipeline.read_documents(spark, folder)
