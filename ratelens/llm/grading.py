@@ -145,6 +145,8 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, rows: int = FIT_ROWS) -> Gra
     driver. Ratings that are NULL or of no document are left out.
     """
     rated = ratings.where("grade is not null and doc_id is not null").select("doc_id", F.col("grade").cast("double").alias("grade"))
+    # before the choice, or ratings of other documents would take up its places
+    rated = rated.join(docs.select("doc_id"), "doc_id", "left_semi")
     levels = [r.grade for r in rated.select("grade").distinct().collect()]
     picked = [rated.where(F.col("grade") == g).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max(1, rows // len(levels))) for g in sorted(levels)]
     if not picked:

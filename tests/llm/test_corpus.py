@@ -148,6 +148,13 @@ def test_grades_hold_on_unseen_documents(spark, data_dir, docs, none):
     assert grading.grade_documents(docs, unrated).where("kept").count() == docs.count()
 
 
+def test_grades_are_fitted_to_the_documents_at_hand(spark):
+    # made-up texts: ten documents of a labelled corpus of 5,000
+    ratings = spark.range(5000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("grade"))
+    some = spark.createDataFrame([(i, "good words" if i % 2 else "bad noise") for i in range(10)], "doc_id bigint, text string")
+    assert grading.fit_grades(some, ratings, rows=10).grades == [0.0, 1.0]
+
+
 def test_mix_meets_targets(docs, rows, none):
     mix = {r.doc_id: r for r in mixing.mix_sources(docs).collect()}
     sizes, taken = Counter(), Counter()
