@@ -186,29 +186,32 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, b
 
     A NULL text has no words, and an item without words matches nothing. A NULL
     item_id is written as an empty string. Other columns are ignored; an empty
-    benchmark leaves every document clean. Where the benchmark takes several
-    blocks, rows that repeat a doc_id are merged into one.
+    benchmark leaves every document clean. Every row is judged by itself, also if
+    its doc_id is NULL or repeated.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(size // block_bytes) + 1
     placed = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
-    parts = [_find_items(docs, placed.where(F.col("block") == b).collect(), window) for b in range(blocks)]
+    parts = [_find_items(docs, placed.where(F.col("block") == b).collect(), window, blocks > 1) for b in range(blocks)]
     if blocks == 1:
         return parts[0]
     every = parts[0]
     for part in parts[1:]:
         every = every.unionByName(part)
-    return every.groupBy("doc_id").agg(
+    # rows alike in doc_id and text have the same result, so they are merged and then given back as often as they came
+    merged = every.groupBy("doc_id", "sha256").agg(
         F.max("n_words").alias("n_words"),
-        F.flatten(F.collect_list("spans")).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+        F.flatten(F.collect_set("spans")).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+        (F.count(F.lit(1)) / blocks).cast("int").alias("rows"),
     )
+    return merged.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).drop("sha256", "rows", "row")
 
 
-def _find_items(docs: DataFrame, rows: list, window: int) -> DataFrame:
-    """``contamination`` for one block of benchmark rows."""
+def _find_items(docs: DataFrame, rows: list, window: int, with_hash: bool = False) -> DataFrame:
+    """``contamination`` for one block of benchmark rows, with the texts' sha256 if ``with_hash`` is set."""
     context = docs.sparkSession.sparkContext
     names = [r.item_id for r in rows]
     windows = Windows.build([bytes(r.text) for r in rows], window)
@@ -235,10 +238,11 @@ def _find_items(docs: DataFrame, rows: list, window: int) -> DataFrame:
             seen = np.unique(np.stack([text, row]), axis=1)
             for t, r in seen.T.tolist():
                 found[t] += [items[i] for i in shared.value.items[shared.value.item_starts[r] : shared.value.item_starts[r + 1]]]
-        return {"n_words": [len(w) for w in words], "spans": spans, "item_ids": [sorted(set(f)) for f in found]}
+        out = {"n_words": [len(w) for w in words], "spans": spans, "item_ids": [sorted(set(f)) for f in found]}
+        return out | ({"sha256": [hashlib.sha256(t).hexdigest() for t in texts]} if with_hash else {})
 
-    kinds = {"n_words": pa.int64(), "spans": pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())])), "item_ids": pa.list_(pa.string())}
-    return map_texts(docs, work, kinds, "n_words bigint, spans array<struct<first: bigint, end: bigint>>, item_ids array<string>")
+    kinds = {"n_words": pa.int64(), "spans": pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())])), "item_ids": pa.list_(pa.string())} | ({"sha256": pa.string()} if with_hash else {})
+    return map_texts(docs, work, kinds, "n_words bigint, spans array<struct<first: bigint, end: bigint>>, item_ids array<string>" + (", sha256 string" if with_hash else ""))
 
 
 def judged(found: DataFrame) -> DataFrame:

@@ -78,6 +78,18 @@ def test_contamination_equals_brute_force(spark, docs, rows, none, block_bytes):
     assert clean.where("contaminated or n_hit > 0").count() == 0
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 40])
+def test_contamination_judges_every_row(spark, block_bytes):
+    # made-up rows that repeat a doc_id or have none
+    passage = " ".join(f"p{chr(97 + i)}" for i in range(15))
+    rows = [(1, passage), (1, passage), (1, "clean " * 400), (None, passage), (None, "clean " * 400), (2, None)]
+    benchmark = spark.createDataFrame([(1, passage), (2, "other words " * 9)], "item_id bigint, text string")
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = decontamination.judged(decontamination.contamination(docs, benchmark, block_bytes=block_bytes)).collect()
+    got = Counter((r.doc_id, r.n_words, r.n_hit, r.contaminated) for r in found)
+    assert got == {(1, 15, 15, True): 2, (1, 400, 0, False): 1, (None, 15, 15, True): 1, (None, 400, 0, False): 1, (2, 0, 0, False): 1}
+
+
 def test_text_rules_equal_brute_force(docs, rows, none):
     def expected(text):
         text = text or ""
