@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from ratelens.llm.components import new_folder, stored
 from ratelens.llm.encoding import INSIDE_WHITE_SPACE, share_tokenizer, tokenizer_file
-from ratelens.llm.texts import group_sums, ranges, read_documents, slices
+from ratelens.llm.texts import expand, group_sums, ranges, read_documents, slices
 
 VOCABULARY_A, VOCABULARY_B = "byte_bpe_50k.json", "piece_bpe_32k.model"
 WORDS_KEPT = 300_000
@@ -149,12 +149,6 @@ BLOCK = {
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
-def expand(starts: np.ndarray, picked: np.ndarray) -> np.ndarray:
-    """The members of the picked groups, one group after the other; ``starts`` as ``ranges`` gives them."""
-    sizes = (starts[1:] - starts[:-1])[picked]
-    return np.arange(sizes.sum()) + np.repeat(starts[picked] - ranges(sizes)[:-1], sizes)
-
-
 def block_of(texts: list[bytes], aligner: Aligner, with_groups: bool) -> dict[str, object]:
     """The columns of ``BLOCK`` for some documents."""
     split = aligner.split(texts)
