@@ -17,6 +17,7 @@ sequences, each piece going into the first with enough room.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -116,7 +117,7 @@ class WordIds:
         known, words = self.known, [t.split() for t in texts]
         new = list(set(chain.from_iterable(words)).difference(known))
         encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        known.update(zip(new, [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]))
+        known.update(zip(new, [array("I", e.ids).tobytes() for e in encoded]))
         return [b"".join([known[w] for w in ws]) for ws in words]
 
 
