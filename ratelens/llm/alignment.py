@@ -21,7 +21,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,9 @@ from ratelens.llm.encoding import INSIDE_WHITE_SPACE, share_tokenizer, tokenizer
 from ratelens.llm.texts import expand, group_sums, ranges, read_documents, slices
 
 VOCABULARY_A, VOCABULARY_B = "byte_bpe_50k.json", "piece_bpe_32k.model"
-WORDS_KEPT = 300_000
+WORDS_KEPT = 200_000
+# text that is worked through, and travels, together
+BLOCK_BYTES = 1 << 20
 SPACE = "▁"
 # a link is (id in A) << 32 | (id in B) << 2 | 2 where a token of A begins | 1 where one of B begins
 PAIR = ~np.int64(3)
@@ -88,7 +90,11 @@ class Aligner:
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
         self.space = self.b.piece_to_id(SPACE)
         self.cuts = type(self.a.pre_tokenizer).__name__ == "ByteLevel" and self.a.normalizer is None and not any(SPACE in p.lstrip(SPACE) for p in pieces)
-        self.known: dict[str, tuple[str, bytes] | None] = {}
+        self.sizes = [np.array([len(t) for t in table]) for table in (self.bytes_a, self.bytes_b)]
+        self.names = [f"{i}{after}" for i in range(max(map(len, self.sizes))) for after in ",|;"]
+        self.known: dict[str, tuple[str, bytes]] = {}
+        # words of the last texts whose bytes their tokens do not give back
+        self.refused: set[str] = set()
 
     def words(self, text: str) -> list[str]:
         """A text, with a space before it, cut into parts that encode by themselves."""
@@ -102,36 +108,38 @@ class Aligner:
         a = [e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)]
         # the model puts a space before every text but an empty one
         b = [ids or [self.space] for ids in self.b.encode([w[1:] for w in words], num_threads=1)]
-        taken = []
-        for i, word in enumerate(words):
-            raw = word.encode()
-            if b"".join([self.bytes_a[t] for t in a[i]]) == raw == b"".join([self.bytes_b[t] for t in b[i]]):
-                taken.append(i)
-            else:
-                self.known[word] = None
-        if not taken:
+        raw = [w.encode() for w in words]
+        given = [b"".join(map(table.__getitem__, chain.from_iterable(side))) for table, side in ((self.bytes_a, a), (self.bytes_b, b))]
+        if given != [b"".join(raw)] * 2:
+            good = [b"".join([self.bytes_a[t] for t in x]) == w == b"".join([self.bytes_b[t] for t in y]) for x, y, w in zip(a, b, raw)]
+            self.refused.update(compress(words, [not g for g in good]))
+            words, a, b, raw = (list(compress(x, good)) for x in (words, a, b, raw))
+        if not words:
             return
-        ids = [np.fromiter(chain.from_iterable(side[i] for i in taken), dtype=np.int64) for side in (a, b)]
-        ends = [np.cumsum(np.array([len(t) for t in table])[x]) for table, x in zip((self.bytes_a, self.bytes_b), ids)]
+        counts = [np.fromiter(map(len, side), dtype=np.int64, count=len(words)) for side in (a, b)]
+        ids = [np.fromiter(chain.from_iterable(side), dtype=np.int64, count=int(n.sum())) for side, n in zip((a, b), counts)]
+        ends = [np.cumsum(sizes[x]) for sizes, x in zip(self.sizes, ids)]
         groups, links = align(ids[0], ends[0], ids[1], ends[1])
 
         order = np.argsort(groups, kind="stable")
-        group, in_b = groups[order], order >= len(ids[0])
-        after = np.where(np.diff(group, append=-1) != 0, 2, np.where(np.diff(in_b, append=False), 1, 0))
-        texts = [f"{t}{',|;'[s]}" for t, s in zip(np.concatenate(ids)[order].tolist(), after.tolist())]
-        token_ends = ranges(np.array([len(a[i]) + len(b[i]) for i in taken]))
-        # a word's links are those up to its last byte
-        link_ends = np.searchsorted(np.union1d(*ends), np.cumsum([len(words[i].encode()) for i in taken]), "right").tolist()
-        for k, i in enumerate(taken):
-            self.known[words[i]] = "".join(texts[token_ends[k]:token_ends[k + 1]])[:-1], links[link_ends[k - 1] if k else 0:link_ends[k]].tobytes()
+        in_b = order >= len(ids[0])
+        after = np.where(np.diff(groups[order], append=-1) != 0, 2, np.where(np.diff(in_b, append=False), 1, 0))
+        texts = list(map(self.names.__getitem__, (3 * np.concatenate(ids)[order] + after).tolist()))
+        # every word closes its last group, so its tokens and links lie together
+        token_ends = ranges(counts[0] + counts[1]).tolist()
+        link_ends = np.searchsorted(np.union1d(*ends), ranges(np.fromiter(map(len, raw), dtype=np.int64, count=len(raw))), "right")
+        links, link_ends = links.tobytes(), (8 * link_ends).tolist()
+        pieces = zip(words, token_ends, token_ends[1:], link_ends, link_ends[1:])
+        self.known.update((w, ("".join(texts[t:u]), links[k:l])) for w, t, u, k, l in pieces)
 
     def split(self, texts: list[bytes]) -> list[list[str]]:
         """Each text's words, all of them known; none for a text whose bytes the tokens don't give back."""
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
         words = [self.words(t.decode("utf-8", "replace")) for t in texts]
+        self.refused.clear()
         self.learn(list(set(chain.from_iterable(words)).difference(self.known)))
-        return [[] if any(self.known[w] is None for w in ws) else ws for ws in words]
+        return [ws if self.refused.isdisjoint(ws) else [] for ws in words] if self.refused else words
 
 
 @lru_cache(maxsize=1)
@@ -149,6 +157,12 @@ BLOCK = {
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
+def different(values: np.ndarray) -> np.ndarray:
+    """The different values (none negative), ascending."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) > 0]
+
+
 def block_of(texts: list[bytes], aligner: Aligner, with_groups: bool) -> dict[str, object]:
     """The columns of ``BLOCK`` for some documents."""
     split = aligner.split(texts)
@@ -162,15 +176,18 @@ def block_of(texts: list[bytes], aligner: Aligner, with_groups: bool) -> dict[st
 
     # each document counts once for a pair, however often it links it
     owner = np.repeat(np.arange(len(texts)), np.diff(word_starts))
-    once = np.unique(owner * (len(numbers) + 1) + words)
+    once = different(owner * (len(numbers) + 1) + words)
     owner, word = np.divmod(once, len(numbers) + 1)
     held = np.repeat(owner, np.diff(link_starts)[word]) * (len(pairs) + 1) + places[expand(link_starts, word)]
-    holders = np.bincount(np.unique(held) % (len(pairs) + 1), minlength=len(pairs))
+    holders = np.bincount(different(held) % (len(pairs) + 1), minlength=len(pairs))
 
     def totals(values: np.ndarray) -> np.ndarray:
         return group_sums(group_sums(values, link_starts)[words], word_starts)
 
-    texts_of = [";".join([aligner.known[w][0] for w in ws]) for ws in split]
+    groups = [k[0] for k in known]
+    places_of, cuts = words.tolist(), word_starts.tolist()
+    # each word's groups end in a semicolon; the last of a text goes
+    texts_of = ["".join([groups[i] for i in places_of[a:b]])[:-1] for a, b in zip(cuts, cuts[1:])]
     return {
         "n_a": totals(links >> 1 & 1), "n_b": totals(links & 1), "n_groups": totals(links & 3 == 3), "n_links": totals(np.ones_like(links)),
         "groups": texts_of if with_groups else None,
@@ -196,7 +213,7 @@ def _blocks(docs: DataFrame, tokenizer_a: str, model_b: str, with_groups: bool)
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            for start, end in slices(texts):
+            for start, end in slices(texts, BLOCK_BYTES):
                 found = block_of(texts[start:end], _aligner(shared_a.value, shared_b.value), with_groups)
                 arrays = [pa.array([number], pa.int64()), one_list(batch.column(0).slice(start, end - start))]
                 for name, kind in BLOCK.items():

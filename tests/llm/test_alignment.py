@@ -59,9 +59,9 @@ def expected(texts, files):
     ]
 
 
-@pytest.mark.parametrize("slice_bytes", [2 << 20, 300])
-def test_alignment_equals_byte_comparison(spark, files, monkeypatch, slice_bytes):
-    monkeypatch.setattr(alignment, "slices", lambda texts, limit=slice_bytes, cut=alignment.slices: cut(texts, limit))
+@pytest.mark.parametrize("block_bytes", [1 << 20, 300])
+def test_alignment_equals_byte_comparison(spark, files, monkeypatch, block_bytes):
+    monkeypatch.setattr(alignment, "BLOCK_BYTES", block_bytes)
     rnd = random.Random(4)
     # made-up texts with odd white space, special strings, marks and scripts
     parts = ["Über", "don't", "THE", "the", "antidisestablish", " ", "  ", "\n", "\n\n", "\t", " ", "漢字", "🙂", "é", "é", "1234", "<|endoftext|>", "<s>", "<0x41>", "...", "'s", "под", " ", "x" * 30]
