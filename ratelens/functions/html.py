@@ -40,6 +40,12 @@ NON_CONTENT_PATTERN = (
 )
 # The rest of a tag after its name; a quoted attribute value may hold a ">".
 TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
+TABLE_START = r"<(?i:table)(?=[\s/>])"
+# Attributes up to the first one named class; white space and slashes stand between them.
+OTHER_ATTRIBUTES = (
+    r"""(?:[\s/]++(?:(?!(?i:class)[\s/>=])[^\s/>][^\s/>=]*+"""
+    r"""(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)?+)?+)?+)*+"""
+)
 # Any tag: a start, end, declaration or processing tag.
 TAG_PATTERN = r"(?s)<[/!?]?[A-Za-z]" + TAG_REST
 TABLE_TAG_PATTERN = r"(?i)</?table\b" + TAG_REST
@@ -61,16 +67,20 @@ NAMED_ENTITIES = [
 
 
 def table_start_pattern(css_class: str | None) -> str:
-    """Regex of a ``<table>`` start tag, optionally one whose class list holds css_class."""
+    """Regex of a ``<table>`` start tag, optionally one whose class list holds css_class.
+
+    The tag is read attribute by attribute, so neither a ``>`` in a quoted value nor
+    a ``class=`` inside one is mistaken for markup. Of several class attributes the first counts.
+    """
     if css_class is None:
-        return r"<(?i:table)\b[^>]*>"
+        return TABLE_START + TAG_REST
     q = r"\Q" + css_class + r"\E"
     return (
-        r"<(?i:table)\b[^>]*?\s(?i:class)\s*=\s*(?:"
+        TABLE_START + OTHER_ATTRIBUTES + r"(?i:class)\s*+=\s*+(?:"
         rf"\"(?:[^\"]*\s)?{q}(?:\s[^\"]*)?\""
         rf"|'(?:[^']*\s)?{q}(?:\s[^']*)?'"
-        rf"|{q}(?=[\s/>])"
-        r")[^>]*>"
+        rf"|{q}(?=[\s>])"
+        r")" + TAG_REST
     )
 
 
@@ -152,7 +162,7 @@ def with_table_cells(
         F.regexp_extract(F.regexp_replace(F.col(html_col), NON_CONTENT_PATTERN, ""), f"(?s)({start}.*)$", 1),
     )
     out = out.withColumn(prefix + "found", F.col(body) != F.lit("")).withColumn(
-        body, F.regexp_replace(F.col(body), r"^<[^>]*>", "")
+        body, F.regexp_replace(F.col(body), "^" + TABLE_START + TAG_REST, "")
     )
     # Fast path, nearly every page: no other table starts before the first end
     # tag, so the table is the text up to that tag and nothing is nested.

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from ratelens.functions.parse import parse_date, url_query_param
 from ratelens.functions.windows import MAX_SPAN_YEARS, archive_url, shift_years
+from ratelens.operators.joins import small_dimension
+
+# some hundred currencies times the days of some decades
+MOST_DAYS = 2_000_000
 
 
 def _url_day(prefix: str) -> Column:
@@ -18,6 +22,39 @@ def _url_day(prefix: str) -> Column:
     return parse_date(F.concat_ws(".", *[url_query_param(F.col("url"), prefix + part) for part in "dmy"]))
 
 
+def covered_spans(accepted: DataFrame) -> DataFrame:
+    """The days that each accepted page covers: its url's window up to the day it was fetched.
+
+    ``accepted`` has url and fetched_at beside other columns, which stay. A url without
+    two dates in order covers nothing.
+    """
+    dated = accepted.withColumn("start_date", _url_day("b")).withColumn("end_date", _url_day("e")).where("start_date <= end_date")
+    capped = dated.withColumn("end_date", F.least("end_date", F.to_date("fetched_at")))
+    return capped.where("start_date <= end_date").drop("url")
+
+
+def avoidable_fetches(requests: DataFrame, posting_days: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Which requests pages fetched earlier could have answered.
+
+    ``requests`` has request_id, currency_id, start_date, end_date and requested_at;
+    ``accepted`` has currency_id, url and fetched_at of each accepted page. A request needs
+    the posting days of its window up to the day it was made. Returns request_id, currency_id, days
+    (those needed), at_hand (those that a page fetched before the request covers) and avoidable.
+    """
+    spans = covered_spans(accepted).groupBy("currency_id", "start_date", "end_date").agg(F.min("fetched_at").alias("since"))
+    covered = spans.select("currency_id", F.explode(F.sequence("start_date", "end_date")).alias("posting_date"), "since")
+    # one row per currency and day: when a page first covered it
+    since = small_dimension(covered.join(F.broadcast(posting_days), "posting_date").groupBy("currency_id", "posting_date").agg(F.min("since").alias("since")), MOST_DAYS)
+
+    until = F.least("end_date", F.to_date("requested_at"))
+    days = F.when(F.col("start_date") <= until, F.sequence("start_date", until))
+    asked = requests.select("request_id", "currency_id", "requested_at", F.explode(days).alias("posting_date"))
+    needed = asked.join(F.broadcast(posting_days), "posting_date").join(since, ["currency_id", "posting_date"], "left")
+    found = needed.groupBy("request_id").agg(F.count(F.lit(1)).alias("days"), F.count_if(F.col("since") < F.col("requested_at")).alias("at_hand"))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("days", "at_hand")]
+    return requests.join(found, "request_id", "left").select("request_id", "currency_id", *counts).withColumn("avoidable", F.col("days") == F.col("at_hand"))
+
+
 def fetched_spans(accepted: DataFrame) -> DataFrame:
     """Per currency and first day, the last day that an accepted page covers: currency, start_date, end_date.
 

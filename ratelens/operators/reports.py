@@ -68,10 +68,10 @@ def fetch_success_by_currency(records: DataFrame) -> DataFrame:
         records.where(F.col("row_no").isNotNull() & F.col("reason").isNotNull())
         .select("page_id", "row_no", "currency_id")
         .dropDuplicates(["page_id", "row_no"])
-        .groupBy("currency_id")
+        .groupBy(F.col("currency_id").alias("bad_id"))
         .agg(F.count(F.lit(1)).alias("bad_rows"))
     )
-    j = per_page.join(bad, per_page["currency_id"].eqNullSafe(bad["currency_id"]), "left").drop(bad["currency_id"])
+    j = per_page.join(bad, F.col("currency_id").eqNullSafe(F.col("bad_id")), "left")
     return j.select(
         "currency_id",
         F.col("pages").cast("long"),

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratelens.operators import extract as X
 from ratelens.operators import gaps as G
-from ratelens.operators import movements
+from ratelens.operators import history, movements
 from ratelens.operators import reports as R
+from ratelens.operators.requests import distinct_requests, request_fetch_plan, validate_fetch_requests
 from ratelens.plans.pipeline import RatePipeline
 
 # Expected-result SQL (DuckDB dialect): page ids landed more than once and whether the
@@ -66,10 +67,39 @@ def currency_correlations(spark: SparkSession, folder: str) -> DataFrame:
     return movements.currency_correlations(RatePipeline(spark, folder).rates)
 
 
+def home_currency_index(spark: SparkSession, folder: str) -> DataFrame:
+    """How the currency that all rates are quoted in moved against the others together."""
+    return movements.home_currency_index(RatePipeline(spark, folder).rates)
+
+
+def quotes_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """The full history of what was known about each quote and when."""
+    return history.quotes_as_known(RatePipeline(spark, folder, materialize=False).extracted)
+
+
+def rates_in_use_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's rate history in the currency it used on each day."""
+    p = RatePipeline(spark, folder)
+    records = p.work.write("snapshot_records", X.directory_page_records(p.landed.directory_snapshots))
+    return history.rates_in_use(p.rates, records)
+
+
+def avoidable_fetches(spark: SparkSession, folder: str) -> DataFrame:
+    """Which form requests could have been answered from pages fetched earlier."""
+    p = RatePipeline(spark, folder)
+    asked = p.landed.fetch_requests
+    plan = request_fetch_plan(validate_fetch_requests(asked, p.landed.catalog)).join(distinct_requests(asked).select("request_id", "requested_at"), "request_id")
+    return G.avoidable_fetches(plan, p.landed.posting_days, _accepted_pages(p))
+
+
+def _accepted_pages(p: RatePipeline) -> DataFrame:
+    """Currency, url and fetch time of each page that extraction accepts."""
+    accepted = X.page_outcomes(p.rate_records).where("reason IS NULL").select("page_id", "currency_id", "currency", "fetched_at")
+    return accepted.join(p.landed.rate_pages.select("page_id", "url").dropDuplicates(["page_id"]), "page_id")
+
+
 def _gaps(p: RatePipeline) -> DataFrame:
-    accepted = X.page_outcomes(p.rate_records).where("reason IS NULL").select("page_id", "currency", "fetched_at")
-    urls = p.landed.rate_pages.select("page_id", "url")
-    return G.posting_gaps(p.rates, p.landed.posting_days, G.fetched_spans(accepted.join(urls, "page_id")))
+    return G.posting_gaps(p.rates, p.landed.posting_days, G.fetched_spans(_accepted_pages(p)))
 
 
 def posting_gaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -128,6 +128,7 @@ EXTRACTED_DIRECTORY = _struct(
 LANDED = {
     "rate_pages": RATE_PAGES,
     "directory_pages": DIRECTORY_PAGES,
+    "directory_snapshots": DIRECTORY_PAGES,
     "quote_currencies": CATALOG,
     "posting_days": POSTING_DAYS,
     "stored_quotes": RATES,
@@ -140,6 +141,7 @@ LANDED = {
 REQUIRED = {
     "rate_pages": ["page_id", "url", "status", "html", "fetched_at"],
     "directory_pages": ["page_id", "url", "status", "html", "fetched_at"],
+    "directory_snapshots": ["page_id", "url", "status", "html", "fetched_at"],
     "quote_currencies": ["currency_id", "currency"],
     "posting_days": ["posting_date"],
     "stored_quotes": ["currency", "rate_date", "nominal", "rate"],
@@ -147,3 +149,11 @@ REQUIRED = {
     "fetch_requests": ["request_id", "currency_id", "requested_at"],
     "compare_requests": ["request_id", "requested_at"],
 }
+
+# Values that no landed table has, as SQL: what a file without an optional column reads as.
+ABSENT = {
+    "bigint": "-9223372036854775807L",
+    "double": "-1.7976931348623157E308D",
+    "date": "DATE '0001-01-01'",
+    "array<string>": "array('column is absent')",
+}

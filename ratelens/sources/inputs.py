@@ -11,8 +11,10 @@ from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratelens import schemas
+from ratelens.functions.charsets import charset_of, decode_body
 from ratelens.operators.joins import small_dimension
 
 
@@ -28,9 +30,8 @@ def table_path(folder: str, name: str) -> str:
 def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema, which is never inferred.
 
-    A file with a column of another type fails the read, and so does a NULL in a
-    required column (``schemas.REQUIRED``), which is also what a file without that
-    column gives. Parquet keeps the number of NULLs of each row group in the file
+    A file that lacks a column, or has it with another type, fails the read, and so
+    does a NULL in a required column (``schemas.REQUIRED``). Parquet keeps the number of NULLs of each row group in the file
     footer, so the check reads no values of sound files. Page bodies are checked as they
     are used, since not every writer counts NULLs of long values.
     """
@@ -40,30 +41,51 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     any_null = reduce(or_, [F.col(c).isNull() for c in required if c != "html"])
     if not table.where(any_null).limit(1).isEmpty():
         raise ValueError(f"{path}: a file lacks one of the columns {required} or has NULLs in it")
+    for name in lacking_columns(spark, path, [f for f in table.schema if f.name not in required]):
+        raise ValueError(f"{path}: a file lacks the column {name}")
     if "html" in required:
         missing = F.raise_error(F.lit(f"{path}: a file lacks the column html or has NULLs in it")).cast("string")
         table = table.withColumn("html", F.coalesce("html", missing))
     return table
 
 
+def lacking_columns(spark: SparkSession, path: str, optional: list[T.StructField]) -> list[str]:
+    """Those of the given columns that some file does not have.
+
+    They are read with a default value, which Spark gives only for a column that a
+    file lacks, and searched for it. Files that have the column are skipped by their statistics.
+    """
+    default = {f.name: schemas.ABSENT[f.dataType.simpleString()] for f in optional}
+    fields = [T.StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": default[f.name], "CURRENT_DEFAULT": default[f.name]}) for f in optional]
+    return [f.name for f in fields if not spark.read.schema(T.StructType([f])).parquet(path).where(F.col(f.name) == F.expr(default[f.name])).limit(1).isEmpty()]
+
+
 def read_pages(spark: SparkSession, folder: str, name: str = "rate_pages") -> DataFrame:
     """Landed pages (rate or directory) with the declared schema, every stored row kept."""
     return read_landed(spark, folder, name)
 
 
-def read_page_files(spark: SparkSession, path: str, charset: str = "UTF-8", glob: str = "*.html") -> DataFrame:
+def decode_pages(bodies: DataFrame) -> DataFrame:
+    """Pages given as bytes (page_id, content) as text: page_id, charset and html.
+
+    Each page's encoding is worked out from its bytes; see ``functions.charsets``.
+    A byte order mark is not part of the text.
+    """
+    named = bodies.select("page_id", "content", charset_of(F.col("content")).alias("charset"))
+    return named.select("page_id", "charset", decode_body(F.col("content"), F.col("charset")).alias("html"))
+
+
+def read_page_files(spark: SparkSession, path: str, glob: str = "*.html") -> DataFrame:
     """Raw page files landed as individual files, as (page_id, url, html, fetched_at).
 
-    ``url`` is the file path, ``fetched_at`` its modification time and
-    ``page_id`` a stable hash of the path. Bytes are decoded with ``charset``
-    (Spark's ``decode`` accepts the standard Unicode charsets and ISO-8859-1; a
-    legacy code page such as windows-1251 needs ``spark.sql.legacy.javaCharsets``).
+    ``url`` is the file path, ``fetched_at`` its modification time and ``page_id`` a
+    stable hash of the path. Files may be in different encodings (``decode_pages``).
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
     return files.select(
         F.xxhash64("path").alias("page_id"),
         F.col("path").alias("url"),
-        F.decode("content", charset).alias("html"),
+        decode_body(F.col("content"), charset_of(F.col("content"))).alias("html"),
         F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
     )
 
@@ -122,6 +144,10 @@ class LandedTables:
     def directory_pages(self) -> DataFrame:
         return self._read("directory_pages")
 
+    @cached_property
+    def directory_snapshots(self) -> DataFrame:
+        return self._read("directory_snapshots")
+
     @cached_property
     def catalog(self) -> DataFrame:
         return self._read("quote_currencies")

@@ -35,7 +35,8 @@ class _TableCells(HTMLParser):
             return
         if tag == "table":
             if not self.found:
-                classes = (dict(attrs).get("class") or "").split()
+                # of repeated attributes the first counts
+                classes = (dict(reversed(attrs)).get("class") or "").split()
                 if self.css_class is None or self.css_class in classes:
                     self.found = True
                     self.depth = 1
