@@ -81,11 +81,19 @@ def flight(chance: np.ndarray, size: np.ndarray, rng: np.random.Generator) -> np
 
 
 def landing(chance: np.ndarray, size: np.ndarray, owed: float) -> np.ndarray:
-    """Decide the last few open probabilities, large documents first, so that the words taken come nearest to those owed."""
+    """Decide the last few open probabilities so that the words taken come near to those owed.
+
+    Large documents come first, and each is taken if it fits into what is still owed. What
+    remains is less than the smallest one left out, which is added if that brings the total nearer.
+    """
     p = chance.copy()
-    for i in sorted(np.flatnonzero((p > 0) & (p < 1)).tolist(), key=lambda i: -size[i]):
-        p[i] = float(abs(owed - size[i]) < abs(owed))
+    undecided = sorted(np.flatnonzero((p > 0) & (p < 1)).tolist(), key=lambda i: -size[i])
+    for i in undecided:
+        p[i] = float(size[i] <= owed)
         owed -= p[i] * size[i]
+    left = [i for i in undecided if not p[i]]
+    if left and abs(owed - size[left[-1]]) < abs(owed):
+        p[left[-1]] = 1.0
     return p
 
 
@@ -113,7 +121,7 @@ def mix_sources(docs: DataFrame, weights: Iterable[float] = WEIGHTS, most: int =
     """How often a mix takes each document so that every source meets its target.
 
     A document's size is its number of words. Returns doc_id, size, source_size,
-    target (its source's), copies and taken (copies times size). Nothing is taken
+    target (its source's), taken (copies times size) and copies. Nothing is taken
     more than ``most`` times. The same documents always give the same mix.
 
     A NULL text has size 0, and a document without words is never taken: it
@@ -160,7 +168,7 @@ def mix_sources(docs: DataFrame, weights: Iterable[float] = WEIGHTS, most: int =
     for more in decided[1:]:
         every = every.union(more)
     copies = F.col("times") + F.col("chance").cast("bigint")
-    return every.select("doc_id", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+    return every.select("doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), copies.alias("copies"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
