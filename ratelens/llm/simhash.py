@@ -4,12 +4,14 @@ A document's fingerprint has a bit set where most of its word shingles' hashes
 have it, so similar texts get fingerprints that differ in few bits. To find them
 without comparing all pairs, fingerprints are cut into segments: two that are
 close overall must be very close in one segment, where all near values can be
-enumerated and looked up.
+enumerated and looked up. With very many fingerprints one segment tells too little;
+several are then looked up together, of which some must be equal.
 """
 
 from __future__ import annotations
 
 from itertools import chain, combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +81,27 @@ def choose_segments(count: int, distance: int) -> int:
     return max(1, min(distance + 1, 64 // max(16, count.bit_length())))
 
 
+def choose_together(count: int, distance: int) -> int:
+    """How many of ``distance`` plus that many segments are looked up together; 0 while balls in single ones are cheaper.
+
+    Of so many segments at least that number are equal in two close fingerprints. They
+    have enough bits for a lookup to find a few fingerprints only, however many there are.
+    """
+    if count.bit_length() <= 21:
+        return 0
+    return next((t for t in range(1, 65 - distance) if 64 * t // (distance + t) >= min(count.bit_length() - 3, 60)), 64 - distance)
+
+
+def lookups(count: int, distance: int) -> float:
+    """Keys that are looked up for each fingerprint on average."""
+    if together := choose_together(count, distance):
+        return comb(distance + together, together)
+    segments = choose_segments(count, distance)
+    balls = zip(segment_widths(segments), segment_radii(segments, distance))
+    # of two neighbouring values only one looks for the other
+    return sum(1 + sum(comb(width, r) for r in range(1, radius + 1)) / 2 for width, radius in balls if radius >= 0)
+
+
 def _segments(segments: int) -> list[tuple[int, Column]]:
     widths = segment_widths(segments)
     return [(w, F.shiftrightunsigned("fp", sum(widths[:i])).bitwiseAND(F.lit((1 << w) - 1))) for i, w in enumerate(widths)]
@@ -112,12 +135,26 @@ def hamming_links(prints: DataFrame, distance: int, segments: int) -> DataFrame:
     return lookups.join(table, "key").where(close & (F.col("a") != F.col("b"))).select("a", "b").distinct()
 
 
-def near_duplicates(docs: DataFrame, length: int = SHINGLE, distance: int = DISTANCE, segments: int | None = None) -> DataFrame:
+def joint_links(prints: DataFrame, distance: int, together: int) -> DataFrame:
+    """The pairs of ``hamming_links``, found by several equal segments at once."""
+    widths = segment_widths(distance + together)
+    masks = [((1 << w) - 1) << sum(widths[:i]) for i, w in enumerate(widths)]
+    # as signed 64-bit numbers
+    chosen = [(m ^ 1 << 63) - (1 << 63) for m in map(sum, combinations(masks, together))]
+    keys = F.explode(F.array(*[F.struct(F.lit(i).alias("s"), F.col("fp").bitwiseAND(F.lit(m)).alias("v")) for i, m in enumerate(chosen)])).alias("key")
+    a = prints.select(F.col("id").alias("a"), F.col("fp").alias("fa"), keys)
+    b = prints.select(F.col("id").alias("b"), F.col("fp").alias("fb"), keys)
+    close = F.bit_count(F.col("fa").bitwiseXOR(F.col("fb"))) <= distance
+    return a.join(b, "key").where(close & (F.col("a") < F.col("b"))).select("a", "b").distinct()
+
+
+def near_duplicates(docs: DataFrame, length: int = SHINGLE, distance: int = DISTANCE, segments: int | None = None, together: int | None = None) -> DataFrame:
     """Group documents whose SimHash fingerprints are linked.
 
     Fingerprints of ``length``-word shingles link at ``distance`` or fewer
     differing bits. Returns doc_id, fingerprint (16 hex digits) and component_id,
-    the smallest doc_id that links lead to, the document itself included.
+    the smallest doc_id that links lead to, the document itself included. ``segments``
+    and ``together`` set how links are searched, which is chosen by their number else.
 
     NULL texts and texts without words have fingerprint zero and link like any
     other. Equal fingerprints are looked up once, however many documents share
@@ -129,7 +166,10 @@ def near_duplicates(docs: DataFrame, length: int = SHINGLE, distance: int = DIST
     work = lambda texts: {"fp": fingerprints(texts, length).view(np.int64)}
     prints = stored(map_texts(docs, work, {"fp": pa.int64()}, "fp bigint"), f"{root}/fingerprints")
     groups = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("n")), f"{root}/distinct")
-    found = hamming_links(groups.where("id is not null"), distance, segments or choose_segments(groups.count(), distance))
+    named, count = groups.where("id is not null"), groups.count()
+    if together is None and segments is None:
+        together = choose_together(count, distance)
+    found = joint_links(named, distance, together) if together else hamming_links(named, distance, segments or choose_segments(count, distance))
     components = connected_components(found)
     named = stored(groups.join(components, "id", "left").select("fp", "n", F.coalesce("component", "id").alias("component_id")), f"{root}/named")
     return join_counted(prints, named, ["fp"]).select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
