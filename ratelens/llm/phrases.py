@@ -190,8 +190,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, phrase: int = PHRASE)
     Windows are judged on the texts as given, not on what is left of them.
 
     A NULL text has no words, and a text of fewer than ``window`` words keeps all
-    of them. Repetition inside one document is left alone. doc_id must be unique
-    and not NULL; other columns are ignored; an empty table gives an empty result.
+    of them. Repetition inside one document is left alone. A row that repeats another's
+    doc_id is taken for a copy of it, text included, and gets the same result; one
+    without a doc_id loses nothing and takes nothing from others. Other columns are
+    ignored; an empty table gives an empty result.
     """
     root = new_folder(docs.sparkSession, "repeats")
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
@@ -199,7 +201,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, phrase: int = PHRASE)
     number = F.count(F.lit(1)).alias("n")
     originals = prints.where(F.col("n_words") >= window).groupBy("sha256").agg(F.min("doc_id").alias("original"), number).where("n > 1")
     originals = stored(originals, f"{root}/originals")
-    later = stored(join_counted(prints.select("doc_id", "sha256"), originals, ["sha256"]).where("doc_id > original").select("doc_id"), f"{root}/copies")
+    later = stored(join_counted(prints.select("doc_id", "sha256"), originals, ["sha256"]).where("doc_id > original").select("doc_id").distinct(), f"{root}/copies")
 
     filed = prints.join(later, "doc_id", "left_anti").select("doc_id", F.explode(F.arrays_zip("keys", "places")).alias("p")).select("doc_id", "p.keys", "p.places")
     filed = stored(filed, f"{root}/filed")
@@ -212,7 +214,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, phrase: int = PHRASE)
     confirmed = windows.groupBy("h", "l").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"), number).where("original < last")
     confirmed = stored(confirmed.drop("last"), f"{root}/confirmed")
     firsts = join_counted(windows, confirmed, ["h", "l"]).where("doc_id > original").groupBy("doc_id").agg(F.collect_list("first").alias("firsts"))
-    cut = _cut(marked.select("doc_id", "text").join(firsts, "doc_id"), window)
+    cut = _cut(marked.select("doc_id", "text").join(firsts, "doc_id"), window).dropDuplicates(["doc_id"])
 
     whole = F.array(F.struct(F.lit(0).cast("bigint").alias("first"), F.col("n_words").alias("end")))
     copied = later.select("doc_id", F.lit(True).alias("copied"))

@@ -33,6 +33,8 @@ from ratelens.sources.store import default_root
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 MAGIC = b"PFR1"
+# stands for a missing document id in files, which have no NULL
+NO_ID = (1 << 63) - 1
 BLOCK_IDS = 2048
 WIDTH_PERCENTILE = 90
 HEAD, TRAILER = struct.Struct("<IIBI"), struct.Struct("<QQQI4s")
@@ -160,13 +162,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     tasks that Spark accepted, so a repeated or lost task adds nothing.
 
     A NULL or empty text is an end id alone. Rows that repeat a doc_id are
-    written each, ordered by their text's hash. doc_id must not be NULL. Other
+    written each, ordered by their text's hash. Those without a doc_id come last. Other
     columns are ignored; an empty table gives no files.
     """
     spark = docs.sparkSession
     shared = share_tokenizer(spark, tokenizer)
     text = F.coalesce(F.col("text"), F.lit(""))
-    ordered = docs.select(F.col("doc_id").cast("bigint"), text.cast("binary").alias("text"), F.xxhash64(text).alias("tie"))
+    ordered = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id"), text.cast("binary").alias("text"), F.xxhash64(text).alias("tie"))
     ordered = ordered.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,7 +233,8 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
             names.append("ids")
         return pa.RecordBatch.from_arrays(arrays, names=names)
 
-    return listed.repartition(max(1, len(files)), "file").mapInArrow(read, kind)
+    rows = listed.repartition(max(1, len(files)), "file").mapInArrow(read, kind)
+    return rows.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
