@@ -4,7 +4,8 @@ A public vocabulary encodes ordinary text of its languages in a characteristic
 way. Markup, symbol noise, broken encodings and repetition do not fit it: they
 take more tokens per character, fall back to single bytes, or use few different
 tokens. What is ordinary differs between languages, so every language gets
-rejection bands of its own from the measures of all its documents.
+rejection bands of its own from the measures of all its documents. A language with
+too few documents to tell what is ordinary shares the bands of all languages together.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ VOCABULARY = "piece_bpe_32k.model"
 LEAST_WORDS = 10
 REPEAT_WINDOW = 5
 BAND_WIDTH = 3.0
+LEAST_DOCUMENTS = 100
 STRETCH = 128
 WORDS_KEPT = 300_000
 _SYMBOLS, _SPACE = b"#*$%&|<>", b" \t\n\r\x0b\x0c"
@@ -122,19 +124,23 @@ def measure_texts(docs: DataFrame, model: str) -> DataFrame:
     return map_texts(docs.select("doc_id", "text", "lang"), work, kinds, schema, with_row=True).withColumn("lang", F.col("row.lang")).drop("row")
 
 
-def language_bands(measured: DataFrame, width: float = BAND_WIDTH) -> DataFrame:
+def language_bands(measured: DataFrame, width: float = BAND_WIDTH, least: int = LEAST_DOCUMENTS) -> DataFrame:
     """For each language the lowest and highest ordinary value of every measure.
 
     A band reaches ``width`` interquartile ranges beyond the quartiles of all
     documents that pass the base rules; a range is taken as 2 % of its median at least.
+    Languages with fewer than ``least`` such documents get the quartiles of all languages.
     """
     quartiles = [F.percentile_approx(m, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias(m) for m in MEASURES]
+    passed = measured.where("not base_failed")
+    pooled = passed.agg(*quartiles).first()
 
     def edge(m: str, quartile: int, sign: int) -> Column:
-        spread = F.greatest(F.col(m)[2] - F.col(m)[0], 0.02 * F.col(m)[1], F.lit(0.005))
-        return (F.col(m)[quartile] + sign * width * spread).alias(f"{'low' if sign < 0 else 'high'}_{m}")
+        q = F.when(F.col("documents") >= least, F.col(m)).otherwise(F.array(*[F.lit(v) for v in pooled[m] or [0.0] * 3]))
+        spread = F.greatest(q[2] - q[0], 0.02 * q[1], F.lit(0.005))
+        return (q[quartile] + sign * width * spread).alias(f"{'low' if sign < 0 else 'high'}_{m}")
 
-    found = measured.where("not base_failed").groupBy("lang").agg(*quartiles)
+    found = passed.groupBy("lang").agg(F.count(F.lit(1)).alias("documents"), *quartiles)
     return found.select(F.col("lang").alias("band_lang"), *[edge(m, 0, -1) for m in MEASURES], *[edge(m, 2, 1) for m in MEASURES])
 
 

@@ -182,6 +182,14 @@ def test_mix_meets_targets(docs, rows, none):
     assert mixing.mix_sources(none).count() == 0
 
 
+@pytest.mark.parametrize("size,most", [("sf0.001", 0.05), ("sf0.01", 0.005), ("odd", 0.005)])
+def test_sources_come_near_their_targets(spark, data_dir, size, most):
+    docs = mixing.read_documents(spark, f"{data_dir}/{size}")
+    mix = mixing.mix_sources(docs).join(docs.select("doc_id", "source"), "doc_id")
+    taken = mix.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).where("target > 0").collect()
+    assert taken and max(abs(r.taken / r.target - 1) for r in taken) < most
+
+
 def test_targets_stop_at_three_times_a_source():
     # of 110 words b is due 73.3 but may give 30 at most
     assert mixing.target_sizes({"a": 100, "b": 10}) == {"a": 80.0, "b": 30.0}
@@ -196,8 +204,8 @@ def test_flight_keeps_totals():
     assert p.sum() == pytest.approx(chance.sum()) and (p * size).sum() == pytest.approx((chance * size).sum())
 
 
-@pytest.mark.parametrize("segments", [None, 2, 5])
-def test_simhash_groups_equal_brute_force(docs, rows, none, segments):
+@pytest.mark.parametrize("segments,together", [(None, None), (2, None), (5, None), (None, 1), (None, 3), (None, 4)])
+def test_simhash_groups_equal_brute_force(docs, rows, none, segments, together):
     prints = {}
     for doc, text, *_ in rows:
         words = SPLIT.findall(low(text))
@@ -210,12 +218,34 @@ def test_simhash_groups_equal_brute_force(docs, rows, none, segments):
             if a < b and (prints[a] ^ prints[b]).bit_count() <= 4 and group[a] != group[b]:
                 keep, drop = sorted((group[a], group[b]))
                 group = {d: keep if g == drop else g for d, g in group.items()}
-    found = simhash.near_duplicates(docs, segments=segments).collect()
+    found = simhash.near_duplicates(docs, segments=segments, together=together).collect()
     assert {r.doc_id: (r.fingerprint, r.component_id) for r in found} == {d: (f"{prints[d]:016x}", group[d]) for d in prints}
-    if segments is None:
+    if segments is together is None:
         assert simhash.near_duplicates(none).count() == 0
 
 
+def test_lookups_stay_few_at_any_size():
+    counts = [10**k for k in range(1, 11)] + [2**21 - 1, 2**21, 2**32, 10**10]
+    assert max(simhash.lookups(n, 4) for n in counts) <= 70
+    for n in counts:
+        together = simhash.choose_together(n, 4)
+        # fingerprints that share a key by chance
+        assert not together or n / 2 ** (64 * together // (4 + together)) <= 8
+
+
+@pytest.mark.parametrize("search", [lambda p, d: simhash.joint_links(p, d, 3), lambda p, d: simhash.joint_links(p, d, 4), lambda p, d: simhash.hamming_links(p, d, 3)])
+def test_close_fingerprints_are_linked(spark, search):
+    rnd = random.Random(2)
+    prints = [rnd.getrandbits(64) for _ in range(40)]
+    for p in list(prints):
+        for n in range(7):
+            prints.append(p ^ sum(1 << b for b in rnd.sample(range(64), n)))
+    prints = sorted(set(prints))
+    want = {(a, b) for a in range(len(prints)) for b in range(a + 1, len(prints)) if (prints[a] ^ prints[b]).bit_count() <= 4}
+    table = spark.createDataFrame([(i, p - (p >> 63 << 64)) for i, p in enumerate(prints)], "id bigint, fp bigint")
+    assert {tuple(sorted(r)) for r in search(table, 4).collect()} == want
+
+
 def test_components_of_a_long_path(spark):
     links = [(i, i + 1) for i in range(10, 60)] + [(100, 101), (101, 102), (7, 7), (None, 5)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
@@ -249,6 +279,28 @@ def test_repeated_passages_equal_brute_force(docs, rows, none):
     assert phrases.remove_repeats(none).count() == 0
 
 
+def test_odd_document_ids(spark):
+    # made-up rows: one landed three times, and two without an id
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(1, passage), (2, "x y " + passage)] + [(2, "x y " + passage)] * 2 + [(None, passage), (None, "z")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = Counter((r.doc_id, r.n_words, r.n_removed) for r in phrases.remove_repeats(docs).collect())
+    assert found == {(1, 60, 0): 1, (2, 62, 60): 3, (None, 60, 0): 1, (None, 1, 0): 1}
+    folder = new_folder(spark, "token-test")
+    token_files.write_token_files(docs, folder, vocabulary("byte_bpe_50k.json"))
+    held = token_files.read_token_files(spark, folder).orderBy("start").collect()
+    assert [r.doc_id for r in held] == [1, 2, 2, 2, None, None]
+
+
+def test_small_language_is_judged_by_all(spark, data_dir):
+    # made-up noise, the only text of its language
+    noise = " ".join("¤§¶†‡•◊∆" * 3 + str(i * 7919) for i in range(60))
+    docs = fertility.read_documents(spark, f"{data_dir}/sf0.01").select("doc_id", "text", "lang")
+    found = fertility.judge_fertility(docs.union(spark.createDataFrame([(-1, noise, "xx")], docs.schema)), vocabulary("piece_bpe_32k.model"))
+    row = found.where("doc_id = -1").first()
+    assert not row.base_failed and not row.kept
+
+
 def test_shards_keep_their_rows_when_one_is_added(spark, docs, rows, none):
     found = sharding.shard_documents(docs, shards=5, rows_per_bucket=4).collect()
     assert {r.doc_id: (r.size, r.text_crc32) for r in found} == {r[0]: (len((r[1] or "").encode()) + 1, zlib.crc32((r[1] or "").encode())) for r in rows}
