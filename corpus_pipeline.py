@@ -4,6 +4,10 @@ Each stage is a function of (spark, docs, folder): it takes the documents its
 predecessor kept and returns those that it keeps, with the columns of the
 ``documents`` table. The last one returns what the token files hold. ``folder``
 has the tables the stages consult: ``labels`` and ``benchmark``.
+
+A document without a doc_id gets one made from its text, greater than any other, so
+that no stage loses it. Rows with the same doc_id are the same document: one stays
+when near-duplicates go.
 """
 
 from __future__ import annotations
@@ -16,26 +20,42 @@ from ratelens.llm.components import new_folder, stored
 from ratelens.llm.texts import read_documents
 
 
+def named(docs: DataFrame) -> DataFrame:
+    """Documents with an id each; a missing one is made from the text and is 2**62 or more."""
+    made = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    return docs.withColumn("doc_id", F.coalesce("doc_id", made))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that most likely have the best grade; toxic and poor ones go."""
+    docs = named(docs)
     model = grading.fit_grades(docs, grading.read_ratings(spark, folder))
     return grading.grade_documents(docs, model, with_row=True).where("kept").select("row.*")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest doc_id of every group of near-duplicates."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """The document with the smallest doc_id of every group of near-duplicates, once."""
+    docs = named(docs)
+    first = simhash.near_duplicates(docs).where("doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
+    first = stored(first, f"{new_folder(spark, 'distinct')}/first")
+    kept, repeated = docs.join(first, "doc_id", "left_semi"), first.where("rows > 1")
+    if repeated.isEmpty():
+        return kept
+    # only rows that share a doc_id have to meet
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").union(once)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of which benchmark passages make up less than a twentieth."""
+    docs = named(docs)
     found = decontamination.judged(decontamination.contamination(docs, decontamination.read_benchmark(spark, folder)))
     return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them: some not at all, some several times."""
+    docs = named(docs)
     copies = mixing.mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
     # a struct keeps the documents' columns apart from the count
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(copies, "doc_id")
