@@ -410,3 +410,14 @@ def test_pipeline_keeps_columns_and_shrinks(spark, data_dir):
         kept = stage(spark, docs, folder)
         assert kept.columns == docs.columns and 0 < kept.count() < docs.count()
     assert corpus_pipeline.run(spark, folder).select("doc_id", "start", "n_tokens", "ids_crc32").count() > 0
+
+
+def test_pipeline_keeps_each_document_once(spark):
+    # made-up rows: copies with and without ids, one landed twice, and texts of their own
+    texts = [" ".join(f"{c}{i}" for i in range(30)) for c in "abcd"]
+    rows = [(5, texts[0]), (7, texts[0]), (None, texts[0]), (8, texts[1]), (8, texts[1]), (None, texts[2]), (None, texts[2]), (None, texts[3])]
+    docs = spark.createDataFrame([(i, t, "en", "s", None) for i, t in rows], COLUMNS)
+    kept = corpus_pipeline.keep_distinct(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id if r.doc_id < 2**62 else 0, r.text) for r in kept.collect()) == [(0, texts[2]), (0, texts[3]), (5, texts[0]), (8, texts[1])]
+    assert {r.text for r in corpus_pipeline.mix(spark, kept, "").collect()} == set(texts)
