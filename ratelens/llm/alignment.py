@@ -34,7 +34,7 @@ from ratelens.llm.encoding import INSIDE_WHITE_SPACE, share_tokenizer, tokenizer
 from ratelens.llm.texts import expand, group_sums, ranges, read_documents, slices
 
 VOCABULARY_A, VOCABULARY_B = "byte_bpe_50k.json", "piece_bpe_32k.model"
-WORDS_KEPT = 200_000
+WORDS_KEPT = 150_000
 # text that is worked through, and travels, together
 BLOCK_BYTES = 1 << 20
 SPACE = "▁"
@@ -210,17 +210,19 @@ def _blocks(docs: DataFrame, tokenizer_a: str, model_b: str, with_groups: bool)
     kinds = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
+        number, aligner = TaskContext.get().partitionId() << 32, _aligner(shared_a.value, shared_b.value)
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for start, end in slices(texts, BLOCK_BYTES):
-                found = block_of(texts[start:end], _aligner(shared_a.value, shared_b.value), with_groups)
+                found = block_of(texts[start:end], aligner, with_groups)
                 arrays = [pa.array([number], pa.int64()), one_list(batch.column(0).slice(start, end - start))]
                 for name, kind in BLOCK.items():
                     item = kinds[kind[6:-1]]
                     arrays.append(pa.array([None], pa.list_(item)) if found[name] is None else one_list(pa.array(found[name], item)))
                 yield pa.RecordBatch.from_arrays(arrays, names=["block", "doc_id", *BLOCK])
                 number += 1
+        # the process stays, and later stages need the memory
+        aligner.known.clear()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     return texts.mapInArrow(run, "block bigint, doc_id array<bigint>, " + ", ".join(f"{n} {k}" for n, k in BLOCK.items()))
