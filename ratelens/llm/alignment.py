@@ -34,9 +34,9 @@ from ratelens.llm.encoding import INSIDE_WHITE_SPACE, share_tokenizer, tokenizer
 from ratelens.llm.texts import expand, group_sums, ranges, read_documents, slices
 
 VOCABULARY_A, VOCABULARY_B = "byte_bpe_50k.json", "piece_bpe_32k.model"
-WORDS_KEPT = 150_000
-# text that is worked through, and travels, together
-BLOCK_BYTES = 1 << 20
+WORDS_KEPT = 200_000
+# text that is worked through, and travels, together; a block's row takes about twice as much, and larger rows fragment the heap
+BLOCK_BYTES = 200_000
 SPACE = "▁"
 # a link is (id in A) << 32 | (id in B) << 2 | 2 where a token of A begins | 1 where one of B begins
 PAIR = ~np.int64(3)
@@ -221,8 +221,6 @@ def _blocks(docs: DataFrame, tokenizer_a: str, model_b: str, with_groups: bool)
                     arrays.append(pa.array([None], pa.list_(item)) if found[name] is None else one_list(pa.array(found[name], item)))
                 yield pa.RecordBatch.from_arrays(arrays, names=["block", "doc_id", *BLOCK])
                 number += 1
-        # the process stays, and later stages need the memory
-        aligner.known.clear()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     return texts.mapInArrow(run, "block bigint, doc_id array<bigint>, " + ", ".join(f"{n} {k}" for n, k in BLOCK.items()))
