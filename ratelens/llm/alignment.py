@@ -35,8 +35,8 @@ from ratelens.llm.texts import expand, group_sums, ranges, read_documents, slice
 
 VOCABULARY_A, VOCABULARY_B = "byte_bpe_50k.json", "piece_bpe_32k.model"
 WORDS_KEPT = 200_000
-# text that is worked through, and travels, together; a block's row takes about twice as much, and larger rows fragment the heap
-BLOCK_BYTES = 200_000
+# text that is worked through, and travels, together; smaller blocks repeat more pairs
+BLOCK_BYTES = 1 << 20
 SPACE = "▁"
 # a link is (id in A) << 32 | (id in B) << 2 | 2 where a token of A begins | 1 where one of B begins
 PAIR = ~np.int64(3)
