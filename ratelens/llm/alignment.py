@@ -226,20 +226,16 @@ def _blocks(docs: DataFrame, tokenizer_a: str, model_b: str, with_groups: bool)
     return texts.mapInArrow(run, "block bigint, doc_id array<bigint>, " + ", ".join(f"{n} {k}" for n, k in BLOCK.items()))
 
 
-def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document from blocks with the corpus-wide counts of their pairs in ``found``."""
-    for batch in batches:
-        for i in range(batch.num_rows):
-            row = {name: batch.column(name)[i].values for name in batch.schema.names if name != "block"}
-            n = np.zeros((2, len(row["pairs"])), dtype=np.int64)
-            if row["found"] is not None:
-                place, *values = [row["found"].field(f).to_numpy(zero_copy_only=False) for f in ("place", "n", "best")]
-                n[:, place] = values
-            links, link_starts, words, word_starts = (row[c].to_numpy() for c in ("links", "link_starts", "words", "word_starts"))
-            count_sum, n_best = (group_sums(group_sums(v[links], link_starts)[words], word_starts) for v in n)
-            groups = row["groups"] if row["groups"] is not None else pa.nulls(len(row["doc_id"]), pa.string())
-            arrays = [row["doc_id"], *[row[c] for c in COUNTS], pa.array(n_best), pa.array(count_sum), row["groups_sha256"], groups]
-            yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256", "groups"])
+def _judged(found: pa.Table, block: pa.Table) -> pa.Table:
+    """One row per document of a block, given the corpus-wide counts of the block's pairs."""
+    row = {name: block.column(name)[0].values for name in block.schema.names if name != "block"}
+    n = np.zeros((2, len(row["pairs"])), dtype=np.int64)
+    n[:, found.column("place").to_numpy()] = found.column("n").to_numpy(), found.column("best").to_numpy()
+    links, link_starts, words, word_starts = (row[c].to_numpy() for c in ("links", "link_starts", "words", "word_starts"))
+    count_sum, n_best = (group_sums(group_sums(v[links], link_starts)[words], word_starts) for v in n)
+    groups = row["groups"] if row["groups"] is not None else pa.nulls(len(row["doc_id"]), pa.string())
+    arrays = [row["doc_id"], *[row[c] for c in COUNTS], pa.array(n_best), pa.array(count_sum), row["groups_sha256"], groups]
+    return pa.Table.from_arrays(arrays, names=["doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256", "groups"])
 
 
 def align_tokens(docs: DataFrame, tokenizer_a: str, model_b: str, with_groups: bool = True) -> DataFrame:
@@ -266,11 +262,12 @@ def align_tokens(docs: DataFrame, tokenizer_a: str, model_b: str, with_groups: b
     same_a = Window.partitionBy(F.shiftright("pairs", 32))
     counts = stored(counted.withColumn("best", (F.col("n") == F.max("n").over(same_a)).cast("bigint")), f"{root}/counts")
 
-    asked = blocks.select("block", F.posexplode("pairs").alias("place", "pairs"))
-    found = asked.join(counts, "pairs").groupBy("block").agg(F.collect_list(F.struct("place", "n", "best")).alias("found"))
-    whole = blocks.drop("holders").join(found, "block", "left")
+    asked = blocks.select(F.col("block").alias("asking"), F.posexplode("pairs").alias("place", "pairs"))
+    # a block meets its counts as plain rows: lists of them would fill the memory of the tasks that gather them
+    found = asked.join(counts, "pairs").select("asking", "place", "n", "best")
+    met = found.groupBy("asking").cogroup(blocks.drop("holders").groupBy("block"))
     schema = "doc_id bigint, " + ", ".join(f"{c} bigint" for c in [*COUNTS, "n_best", "count_sum"]) + ", groups_sha256 string, groups string"
-    return whole.mapInArrow(_judged, schema).drop(*["groups"] * (not with_groups))
+    return met.applyInArrow(_judged, schema).drop(*["groups"] * (not with_groups))
 
 
 def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
