@@ -12,8 +12,9 @@ Both tokenisers encode most words alike wherever they stand, so each worker alig
 word once and remembers the result.
 
 How many documents link a pair of token ids is known only at the end. Documents
-therefore travel in blocks with one list of the block's different pairs, which is
+are therefore numbered in blocks with one list of the block's different pairs, which is
 looked up in the corpus-wide counts once for the block and not for each occurrence.
+Documents name their links by the places in that list.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ratelens.llm.components import new_folder, stored
 from ratelens.llm.encoding import INSIDE_WHITE_SPACE, share_tokenizer, tokenizer_file
@@ -35,7 +37,7 @@ from ratelens.llm.texts import expand, group_sums, ranges, read_documents, slice
 
 VOCABULARY_A, VOCABULARY_B = "byte_bpe_50k.json", "piece_bpe_32k.model"
 WORDS_KEPT = 200_000
-# text that is worked through, and travels, together; smaller blocks repeat more pairs
+# text that is worked through, and looks up its pairs, together; smaller blocks repeat more pairs
 BLOCK_BYTES = 1 << 20
 SPACE = "▁"
 # a link is (id in A) << 32 | (id in B) << 2 | 2 where a token of A begins | 1 where one of B begins
@@ -147,14 +149,14 @@ def _aligner(tokenizer_a: str, model_b: bytes) -> Aligner:
     return Aligner(tokenizer_a, model_b)
 
 
-BLOCK = {
-    "n_a": "array<bigint>", "n_b": "array<bigint>", "n_groups": "array<bigint>", "n_links": "array<bigint>", "groups": "array<string>", "groups_sha256": "array<string>",
-    # the block's different pairs, and how many of its documents link each
-    "pairs": "array<bigint>", "holders": "array<bigint>",
-    # its different words' links as places in pairs, and its documents' words as places among those words
-    "links": "array<int>", "link_starts": "array<int>", "words": "array<int>", "word_starts": "array<int>",
-}
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
+DOCUMENT = {
+    **{c: pa.int64() for c in COUNTS}, "groups_sha256": pa.string(), "groups": pa.string(),
+    # the places of the document's links in its block's pairs, as integers of 2 bytes, or 4 if there are more pairs
+    "links": pa.binary(),
+    # with one document of each block: the block's different pairs, and how many of its documents link each
+    "pairs": pa.list_(pa.int64()), "holders": pa.list_(pa.int64()),
+}
 
 
 def different(values: np.ndarray) -> np.ndarray:
@@ -164,7 +166,7 @@ def different(values: np.ndarray) -> np.ndarray:
 
 
 def block_of(texts: list[bytes], aligner: Aligner, with_groups: bool) -> dict[str, object]:
-    """The columns of ``BLOCK`` for some documents."""
+    """The columns of ``DOCUMENT`` for some documents."""
     split = aligner.split(texts)
     numbers = {w: i for i, w in enumerate(set(chain.from_iterable(split)))}
     known = [aligner.known[w] for w in numbers]
@@ -188,26 +190,24 @@ def block_of(texts: list[bytes], aligner: Aligner, with_groups: bool) -> dict[st
     places_of, cuts = words.tolist(), word_starts.tolist()
     # each word's groups end in a semicolon; the last of a text goes
     texts_of = ["".join([groups[i] for i in places_of[a:b]])[:-1] for a, b in zip(cuts, cuts[1:])]
+    n_links = totals(np.ones_like(links))
+    named = places.astype(np.uint16 if len(pairs) <= 1 << 16 else np.uint32)[expand(link_starts, words)]
+    parts = ranges(n_links).tolist()
+    others = [None] * (len(texts) - 1)
     return {
-        "n_a": totals(links >> 1 & 1), "n_b": totals(links & 1), "n_groups": totals(links & 3 == 3), "n_links": totals(np.ones_like(links)),
-        "groups": texts_of if with_groups else None,
+        "n_a": totals(links >> 1 & 1), "n_b": totals(links & 1), "n_groups": totals(links & 3 == 3), "n_links": n_links,
         "groups_sha256": [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in texts_of],
-        "pairs": pairs, "holders": holders, "links": places.astype(np.int32), "link_starts": link_starts.astype(np.int32),
-        "words": words.astype(np.int32), "word_starts": word_starts.astype(np.int32),
+        "groups": texts_of if with_groups else [None, *others],
+        "links": [named[a:b].tobytes() for a, b in zip(parts, parts[1:])],
+        "pairs": [pairs, *others], "holders": [holders, *others],
     }
 
 
-def one_list(values: pa.Array) -> pa.ListArray:
-    """A column of one row that holds all the values."""
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-
-
 def _blocks(docs: DataFrame, tokenizer_a: str, model_b: str, with_groups: bool) -> DataFrame:
-    """Documents aligned in blocks of bounded text size."""
+    """Documents with the columns of ``DOCUMENT`` and the number of their block, which has a bounded text size."""
     shared_a = share_tokenizer(docs.sparkSession, tokenizer_a)
     with open(model_b, "rb") as f:
         shared_b = docs.sparkSession.sparkContext.broadcast(f.read())
-    kinds = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, aligner = TaskContext.get().partitionId() << 32, _aligner(shared_a.value, shared_b.value)
@@ -215,27 +215,25 @@ def _blocks(docs: DataFrame, tokenizer_a: str, model_b: str, with_groups: bool)
             texts = batch.column(1).to_pylist()
             for start, end in slices(texts, BLOCK_BYTES):
                 found = block_of(texts[start:end], aligner, with_groups)
-                arrays = [pa.array([number], pa.int64()), one_list(batch.column(0).slice(start, end - start))]
-                for name, kind in BLOCK.items():
-                    item = kinds[kind[6:-1]]
-                    arrays.append(pa.array([None], pa.list_(item)) if found[name] is None else one_list(pa.array(found[name], item)))
-                yield pa.RecordBatch.from_arrays(arrays, names=["block", "doc_id", *BLOCK])
+                arrays = [pa.array([number] * (end - start), pa.int64()), batch.column(0).slice(start, end - start)]
+                arrays += [pa.array(found[name], kind) for name, kind in DOCUMENT.items()]
+                yield pa.RecordBatch.from_arrays(arrays, names=["block", "doc_id", *DOCUMENT])
                 number += 1
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    return texts.mapInArrow(run, "block bigint, doc_id array<bigint>, " + ", ".join(f"{n} {k}" for n, k in BLOCK.items()))
+    return texts.mapInArrow(run, from_arrow_schema(pa.schema({"block": pa.int64(), "doc_id": pa.int64(), **DOCUMENT})))
 
 
 def _judged(found: pa.Table, block: pa.Table) -> pa.Table:
-    """One row per document of a block, given the corpus-wide counts of the block's pairs."""
-    row = {name: block.column(name)[0].values for name in block.schema.names if name != "block"}
-    n = np.zeros((2, len(row["pairs"])), dtype=np.int64)
-    n[:, found.column("place").to_numpy()] = found.column("n").to_numpy(), found.column("best").to_numpy()
-    links, link_starts, words, word_starts = (row[c].to_numpy() for c in ("links", "link_starts", "words", "word_starts"))
-    count_sum, n_best = (group_sums(group_sums(v[links], link_starts)[words], word_starts) for v in n)
-    groups = row["groups"] if row["groups"] is not None else pa.nulls(len(row["doc_id"]), pa.string())
-    arrays = [row["doc_id"], *[row[c] for c in COUNTS], pa.array(n_best), pa.array(count_sum), row["groups_sha256"], groups]
-    return pa.Table.from_arrays(arrays, names=["doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256", "groups"])
+    """The documents of a block, given the corpus-wide counts of the block's pairs."""
+    values = np.zeros((2, len(found)), dtype=np.int64)
+    values[:, found.column("place").to_numpy()] = found.column("n").to_numpy(), found.column("best").to_numpy()
+    starts = ranges(block.column("n_links").to_numpy())
+    data = b"".join(block.column("links").to_pylist())
+    links = np.frombuffer(data, dtype=np.uint16 if len(data) == 2 * starts[-1] else np.uint32)
+    count_sum, n_best = (pa.array(group_sums(v[links], starts)) for v in values)
+    judged = block.append_column("n_best", n_best).append_column("count_sum", count_sum)
+    return judged.select(["doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256", "groups"])
 
 
 def align_tokens(docs: DataFrame, tokenizer_a: str, model_b: str, with_groups: bool = True) -> DataFrame:
@@ -265,7 +263,7 @@ def align_tokens(docs: DataFrame, tokenizer_a: str, model_b: str, with_groups: b
     asked = blocks.select(F.col("block").alias("asking"), F.posexplode("pairs").alias("place", "pairs"))
     # a block meets its counts as plain rows: lists of them would fill the memory of the tasks that gather them
     found = asked.join(counts, "pairs").select("asking", "place", "n", "best")
-    met = found.groupBy("asking").cogroup(blocks.drop("holders").groupBy("block"))
+    met = found.groupBy("asking").cogroup(blocks.drop("pairs", "holders").groupBy("block"))
     schema = "doc_id bigint, " + ", ".join(f"{c} bigint" for c in [*COUNTS, "n_best", "count_sum"]) + ", groups_sha256 string, groups string"
     return met.applyInArrow(_judged, schema).drop(*["groups"] * (not with_groups))
 
