@@ -14,6 +14,7 @@ from ratelens.operators import compare as C
 from ratelens.operators import reports as R
 from ratelens.operators.merge import upsert
 from ratelens.operators.rates import filter_dates
+from ratelens.operators.thinning import thin_series
 from ratelens.plans.pipeline import ANCHOR, BACKFILL_END, BACKFILL_START, RatePipeline
 from ratelens.sources.store import TableStore
 
@@ -95,6 +96,11 @@ def relative_change_full_history(spark: SparkSession, folder: str) -> DataFrame:
     return _write_relative_change(p, p.relative_change(None, None), "relative_change_full_history")
 
 
+def chart_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's relative change over the full history, in few enough points to draw."""
+    return thin_series(RatePipeline(spark, folder).relative_change(None, None))
+
+
 def per_unit_relative_change(spark: SparkSession, folder: str) -> DataFrame:
     p = RatePipeline(spark, folder)
     fanned = B.attach_countries(p.first_quotes, p.current_rows)
