@@ -34,12 +34,12 @@ WHITE_SPACE = (
 
 # Markup that is never part of the document's tables.
 NON_CONTENT_PATTERN = (
-    r"(?is)<!--.*?(?:-->|$)"
-    r"|<script\b[^>]*>.*?(?:</script\s*>|$)"
-    r"|<style\b[^>]*>.*?(?:</style\s*>|$)"
+    r"(?is)<(?:!--.*?(?:-->|$)"
+    r"|script\b[^>]*>.*?(?:</script\s*>|$)"
+    r"|style\b[^>]*>.*?(?:</style\s*>|$))"
 )
 # The rest of a tag after its name; a quoted attribute value may hold a ">".
-TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
+TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+>"""
 TABLE_START = r"<(?i:table)(?=[\s/>])"
 # Attributes up to the first one named class; white space and slashes stand between them.
 OTHER_ATTRIBUTES = (
@@ -50,8 +50,9 @@ OTHER_ATTRIBUTES = (
 TAG_PATTERN = r"(?s)<[/!?]?[A-Za-z]" + TAG_REST
 TABLE_TAG_PATTERN = r"(?i)</?table\b" + TAG_REST
 TABLE_TAG_KIND_PATTERN = r"(?i)<(/?)table\b" + TAG_REST
-# A cell's content runs to the first cell, header, row or row-group boundary.
-CELL_PATTERN = r"(?is)<td\b" + TAG_REST + r"(.*?)(?=</?t(?:d|h|r|body|head|foot)\b|$)"
+# A cell's content runs to the first cell, header, row or row-group boundary. Only a "<" can start
+# one, so the text between them is taken in one go.
+CELL_PATTERN = r"(?i)<td\b" + TAG_REST + r"([^<]*+(?:<(?!/?t(?:d|h|r|body|head|foot)\b)[^<]*+)*+)"
 ENTITY_PATTERN = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|nbsp|lt|gt|quot|apos|amp);"
 
 # Named entities decoded in cell text; &amp; comes last so that "&amp;lt;" stays
@@ -157,19 +158,16 @@ def with_table_cells(
     start = table_start_pattern(css_class)
     body, pieces, kinds, depths, end, n_inner = (prefix + s for s in ("body", "pieces", "kinds", "depths", "end", "n"))
     cols = df.columns
-    out = df.withColumn(
-        body,
-        F.regexp_extract(F.regexp_replace(F.col(html_col), NON_CONTENT_PATTERN, ""), f"(?s)({start}.*)$", 1),
+    # the text before the table's start tag and the text after it; a page without the table stays in one piece
+    out = df.withColumn(prefix + "split", F.split(F.regexp_replace(F.col(html_col), NON_CONTENT_PATTERN, ""), start, 2))
+    out = out.withColumn(prefix + "found", F.size(prefix + "split") == 2).withColumn(
+        body, F.coalesce(F.get(prefix + "split", F.lit(1)), F.lit(""))
     )
-    out = out.withColumn(prefix + "found", F.col(body) != F.lit("")).withColumn(
-        body, F.regexp_replace(F.col(body), "^" + TABLE_START + TAG_REST, "")
-    )
-    # Fast path, nearly every page: no other table starts before the first end
-    # tag, so the table is the text up to that tag and nothing is nested.
-    first_end = F.regexp_instr(F.col(body), F.lit(r"(?i)</table\b"))
-    first_start = F.regexp_instr(F.col(body), F.lit(r"(?i)<table\b"))
-    simple = (first_start == 0) | ((first_end > 0) & (first_start > first_end))
-    flat = F.when(first_end == 0, F.col(body)).otherwise(F.substr(F.col(body), F.lit(1), first_end - 1))
+    # Fast path, nearly every page: the next table tag, if any, is an end tag, so
+    # the table is the text up to that tag and nothing is nested.
+    out = out.withColumn(prefix + "cut", F.split(F.col(body), r"(?i)<(?=/?table\b)", 2))
+    simple = F.coalesce(F.get(F.col(prefix + "cut"), F.lit(1)).startswith("/"), F.lit(True))
+    flat = F.get(F.col(prefix + "cut"), F.lit(0))
     # Otherwise walk the table start and end tags with a depth counter: the
     # depth of each piece between table tags is 0 inside the table itself, > 0
     # in a nested table, and -1 once the table's own end tag has passed.

@@ -28,7 +28,8 @@ def parse_date(text: Column) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """'1 234,5' gives 1234.5 and '+0,5000' gives 0.5; empty text, 'n/a' or 'NaN' give NULL."""
-    plain = F.replace(F.regexp_replace(text, r"[ \x{A0}]", ""), F.lit(","), F.lit("."))
+    # the comma becomes a dot, and spaces go
+    plain = F.translate(text, ", \u00a0", ".")
     return F.when(text.rlike(DECIMAL_SHAPE), plain.try_cast("double"))
 
 

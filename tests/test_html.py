@@ -53,6 +53,12 @@ def test_directory_table_is_the_first_table_of_any_class(spark):
     assert r == ["x"]
 
 
+def test_characters_outside_the_basic_plane_do_not_shift_the_end_of_the_table(spark):
+    df = spark.createDataFrame([("<table><td>😀😀<td>2</table><p>after</p>",)], "html string")
+    r = with_table_cells(df).select(F.transform("t_cells", clean_text)).first()[0]
+    assert r == ["😀😀", "2"]
+
+
 @pytest.mark.parametrize(
     "text, want",
     [("1.2.2022", dt.date(2022, 2, 1)), ("01.02.2022", dt.date(2022, 2, 1)), ("31.02.2019", None),
