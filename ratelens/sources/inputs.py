@@ -21,6 +21,8 @@ from ratelens.operators.joins import small_dimension
 PAGE_PARTITIONS = "spark.ratelens.page.partitions"
 # (id, place) pairs of this number take some 100 MB on each executor
 MOST_REPEATED_PAGES = 2_000_000
+# Spark counts 4 MB for opening a file, which would leave some 30 page files to a task
+PAGE_FILES_PER_TASK = 500
 
 
 def table_path(folder: str, name: str) -> str:
@@ -82,10 +84,12 @@ def read_page_files(spark: SparkSession, path: str, glob: str = "*.html") -> Dat
     stable hash of the path. Files may be in different encodings (``decode_pages``).
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
+    # a column of its own, so that the encoding is worked out once for each page
+    files = files.withColumn("charset", charset_of(F.col("content")))
     return files.select(
         F.xxhash64("path").alias("page_id"),
         F.col("path").alias("url"),
-        decode_body(F.col("content"), charset_of(F.col("content"))).alias("html"),
+        decode_body(F.col("content"), F.col("charset")).alias("html"),
         F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
     )
 
@@ -95,10 +99,11 @@ def read_crawled_pages(spark: SparkSession, path: str, index: DataFrame) -> Data
 
     Each file is one page, whatever line breaks it holds. ``index`` has the columns of
     ``schemas.CRAWL_INDEX``; a file that it does not name is left out, and so is an empty file. It is broadcast
-    while it is small, so that page bodies stay where they are read.
+    while it is small, so that page bodies stay where they are read. A larger one is hashed, so that they need not be sorted.
     """
-    files = read_page_files(spark, path, glob="*").select(F.element_at(F.split("url", "/"), -1).alias("file_name"), "html")
-    pages = files.join(small_dimension(index), "file_name")
+    tasks = max(spark.sparkContext.defaultParallelism, -(-index.count() // PAGE_FILES_PER_TASK))
+    files = read_page_files(spark, path, glob="*").select(F.element_at(F.split("url", "/"), -1).alias("file_name"), "html").coalesce(tasks)
+    pages = files.join(small_dimension(index.hint("shuffle_hash")), "file_name")
     return pages.select("page_id", F.lit(None).cast("bigint").alias("request_id"), "url", "status", "html", "fetched_at")
 
 

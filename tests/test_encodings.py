@@ -10,7 +10,7 @@ import bruteforce as bf
 from ratelens import schemas
 from ratelens.operators import extract as X
 from ratelens.plans import ingest
-from ratelens.sources.inputs import decode_pages, read_landed
+from ratelens.sources.inputs import decode_pages, read_crawled_pages, read_landed
 
 META = '<meta charset="{}">'
 TEXT = "<p>Курс «евро» № 5 —\n"
@@ -57,6 +57,17 @@ def test_files_in_mixed_encodings_give_the_same_rates(spark, data_dir, store_roo
     assert sorted(found.collect()) == sorted(ingest.ingest_rates(spark, folder).collect())
 
 
+def test_many_small_page_files_share_a_task(spark, store_root):
+    os.makedirs(f"{store_root}/pages")
+    for i in range(300):
+        with open(f"{store_root}/pages/{i}", "w") as f:
+            f.write(f"<p>{i}</p>")
+    index = spark.range(300).selectExpr("string(id) file_name", "id page_id", "'u' url", "200 status", "timestamp_ntz'2022-02-01 00:00:00' fetched_at")
+    pages = read_crawled_pages(spark, f"{store_root}/pages", index)
+    assert pages.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert {(r.page_id, r.html) for r in pages.collect()} == {(i, f"<p>{i}</p>") for i in range(300)}
+
+
 def test_table_tags_are_read_by_attribute(spark):
     # made-up start tags; the second table is the fallback that a wrong reading would miss or take
     tags = [
