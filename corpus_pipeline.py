@@ -8,6 +8,9 @@ has the tables the stages consult: ``labels`` and ``benchmark``.
 A document without a doc_id gets one made from its text, greater than any other, so
 that no stage loses it. Rows with the same doc_id are the same document: one stays
 when near-duplicates go.
+
+Stages pick documents by id. The ids are sent to where the documents are as long as
+there are at most ``MOST_IDS`` of them, so texts are not shuffled; more ids are joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -18,6 +21,10 @@ from pyspark.sql import functions as F
 from ratelens.llm import decontamination, grading, mixing, simhash, token_files
 from ratelens.llm.components import new_folder, stored
 from ratelens.llm.texts import read_documents
+from ratelens.operators.joins import small_dimension
+
+# so many ids take some 100 MB on each executor
+MOST_IDS = 2_000_000
 
 
 def named(docs: DataFrame) -> DataFrame:
@@ -36,12 +43,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest doc_id of every group of near-duplicates, once."""
     docs = named(docs)
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
-    first = stored(first, f"{new_folder(spark, 'distinct')}/first")
-    kept, repeated = docs.join(first, "doc_id", "left_semi"), first.where("rows > 1")
+    rows = F.count_if(F.col("doc_id") == F.col("component_id")).alias("rows")
+    # most documents are the first of their group and landed once: only the others are listed
+    others = simhash.near_duplicates(docs).groupBy("doc_id").agg(rows).where("rows != 1")
+    others = stored(others, f"{new_folder(spark, 'distinct')}/others")
+    kept = docs.join(small_dimension(others.where("rows = 0"), MOST_IDS), "doc_id", "left_anti")
+    repeated = others.where("rows > 1")
     if repeated.isEmpty():
         return kept
     # only rows that share a doc_id have to meet
+    repeated = small_dimension(repeated, MOST_IDS)
     once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return kept.join(repeated, "doc_id", "left_anti").union(once)
 
@@ -50,13 +61,15 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     """Documents of which benchmark passages make up less than a twentieth."""
     docs = named(docs)
     found = decontamination.judged(decontamination.contamination(docs, decontamination.read_benchmark(spark, folder)))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti")
+    dropped = stored(found.where("contaminated").select("doc_id"), f"{new_folder(spark, 'contaminated')}/dropped")
+    return docs.join(small_dimension(dropped, MOST_IDS), "doc_id", "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them: some not at all, some several times."""
     docs = named(docs)
     copies = mixing.mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    copies = small_dimension(stored(copies, f"{new_folder(spark, 'copies')}/copies"), MOST_IDS)
     # a struct keeps the documents' columns apart from the count
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(copies, "doc_id")
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -421,3 +421,20 @@ def test_pipeline_keeps_each_document_once(spark):
     assert kept.columns == docs.columns
     assert sorted((r.doc_id if r.doc_id < 2**62 else 0, r.text) for r in kept.collect()) == [(0, texts[2]), (0, texts[3]), (5, texts[0]), (8, texts[1])]
     assert {r.text for r in corpus_pipeline.mix(spark, kept, "").collect()} == set(texts)
+
+
+def test_pipeline_leaves_texts_where_they_are(spark, data_dir, monkeypatch):
+    folder = f"{data_dir}/odd"
+    docs = corpus_pipeline.read_documents(spark, folder)
+    stages = [corpus_pipeline.keep_distinct, corpus_pipeline.keep_uncontaminated, corpus_pipeline.mix]
+    # as if the ids were too many for Spark to broadcast by itself
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        near = [stage(spark, docs, folder) for stage in stages]
+        assert not any("SortMergeJoin" in df._jdf.queryExecution().executedPlan().toString() for df in near)
+        monkeypatch.setattr(corpus_pipeline, "MOST_IDS", 0)
+        for df, stage in zip(near, stages):
+            assert sorted(map(str, df.collect())) == sorted(map(str, stage(spark, docs, folder).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
