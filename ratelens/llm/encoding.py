@@ -22,8 +22,14 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 WORDS_KEPT = 300_000
+WORD_IDS_KEPT = 800_000
 # a single space with white space (or nothing more) after it and white space before it
-INSIDE_WHITE_SPACE = re.compile(r"\s (?:\s|\Z)")
+INSIDE_WHITE_SPACE = re.compile(r" (?<=\s )(?:\s|\Z)")
+# Letters of scripts that every Unicode version agrees on, and words of them that may be cut between letters and
+# other characters: without apostrophes, which take letters along ('s), and with single line breaks inside only.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏЀ-ҁҊ-ԯ"
+CUTTABLE = re.compile(rf"[!-&(-~{LETTERS}]+(?:\n[!-&(-~{LETTERS}]+)*")
+WORD_PARTS = re.compile(rf"[{LETTERS}]+|[^{LETTERS}]+")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -61,10 +67,8 @@ class WordMemory:
     def learn(self, strings: list[str]) -> list:
         raise NotImplementedError
 
-    def parts(self, texts: list[bytes]) -> list[list[str] | str]:
-        """Each text's words, all of them known; a text that must stay whole comes back as a string."""
-        if len(self.known) > WORDS_KEPT:
-            self.known.clear()
+    def split(self, texts: list[bytes]) -> list[list[str] | str]:
+        """Each text's words; a text that must stay whole comes back as a string."""
         out: list[list[str] | str] = []
         for raw in texts:
             text = raw.decode("utf-8", "replace")
@@ -74,22 +78,68 @@ class WordMemory:
             words = text.split(" ")
             words[0] = " " + words[0]  # marks the one word that no space precedes
             out.append(words)
+        return out
+
+    def parts(self, texts: list[bytes]) -> list[list[str] | str]:
+        """Each text's words as ``split`` gives them, all of them known."""
+        if len(self.known) > WORDS_KEPT:
+            self.known.clear()
+        out = self.split(texts)
         new = list(set(chain.from_iterable(x for x in out if type(x) is list)).difference(self.known))
         self.known.update(zip(new, self.learn([w[1:] if w[:1] == " " else " " + w for w in new])))
         return out
 
 
+class WordIds(dict):
+    """Token ids of words, learned when a word is first looked up.
+
+    A space before a word marks that none precedes it in the text. Once ``kept``
+    words are held they become the older half, which the next full half replaces;
+    a word met again moves to the newer one. So frequent words stay known, however
+    many rare ones a corpus has. A new word is put together from its letters and
+    its punctuation, which other words share.
+    """
+
+    def __init__(self, tokenizer, kept: int = WORD_IDS_KEPT):
+        super().__init__()
+        self.tokenizer, self.kept = tokenizer, kept
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            first = word[:1] == " "
+            text = word[1:] if first else word
+            parts = WORD_PARTS.findall(text) if CUTTABLE.fullmatch(text) else []
+            if len(parts) > 1:
+                ids = self[" " * first + parts[0]] + b"".join([self[" " + p] for p in parts[1:]])
+            else:
+                ids = self.encode(text if first else " " + text)
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """The library's ids of a text, without special tokens added."""
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+    def make_room(self) -> None:
+        if len(self) > self.kept:
+            self.older = dict(self)
+            self.clear()
+
+
 class IdMemory(WordMemory):
     """Token ids of texts."""
 
-    def learn(self, strings: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+    def __init__(self, tokenizer, kept: int = WORD_IDS_KEPT):
+        super().__init__(tokenizer)
+        self.known = WordIds(tokenizer, kept)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text as the library gives them, without special tokens added."""
-        known = self.known
-        parts = self.parts(texts)
-        return [np.frombuffer(b"".join([known[w] for w in p]) if type(p) is list else self.learn([p])[0], dtype="<u4") for p in parts]
+        self.known.make_room()
+        ids_of = self.known.__getitem__
+        return [np.frombuffer(b"".join(map(ids_of, p)) if type(p) is list else self.known.encode(p), dtype="<u4") for p in self.split(texts)]
 
 
 @lru_cache(maxsize=2)

@@ -52,7 +52,8 @@ def pack_blocks(ids: np.ndarray, block_ids: int = BLOCK_IDS, percentile: int = W
         diff = (rows - low[:, None]).astype("<u4")
         rank = min(n - 1, n * percentile // 100)
         widths = np.frexp(np.partition(diff, rank, axis=1)[:, rank].astype(np.float64))[1]
-        bits = np.unpackbits(diff.view(np.uint8).reshape(len(rows), n, 4), axis=2, bitorder="little")
+        used = max(1, -(-int(widths.max()) // 8))
+        bits = np.unpackbits(diff.view(np.uint8).reshape(len(rows), n, 4)[:, :, :used], axis=2, bitorder="little")
         patched = diff.astype(np.uint64) >> widths.astype(np.uint64)[:, None] > 0
         for i, width in enumerate(widths.tolist()):
             at = np.flatnonzero(patched[i])

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ratelens.llm import decontamination, fertility, grading, licenses, mixing, phrases, sharding, simhash, token_counts, token_files
+from ratelens.llm import decontamination, encoding, fertility, grading, licenses, mixing, phrases, sharding, simhash, token_counts, token_files
 from ratelens.llm.components import connected_components, new_folder
 from ratelens.llm.joins import join_counted
 
@@ -140,6 +140,27 @@ def test_tokens_equal_the_library(spark, docs, rows, none):
     assert token_files.read_token_files(spark, empty).count() == 0
 
 
+def test_frequent_words_are_encoded_once():
+    from tokenizers import Tokenizer
+
+    library, asked = Tokenizer.from_file(vocabulary("byte_bpe_50k.json")), []
+
+    class Listening:
+        def __getattr__(self, name):
+            return getattr(library, name)
+
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    memory = encoding.IdMemory(Listening(), kept=50)
+    # made-up texts: frequent words among rare ones, and signs at which words must not be cut
+    texts = [f"the w{i}x often, it's 'sabc rare{'abcdefghij'[i % 10]}{i}.\nOften,\n\nthe e\u0301t ..\nthe" for i in range(200)]
+    got = [ids.tolist() for text in texts for ids in memory.encode([text.encode()])]
+    assert got == [e.ids for e in library.encode_batch_fast(texts, add_special_tokens=False)]
+    assert asked.count(" often") == asked.count("the") == 1
+
+
 @pytest.mark.parametrize("ids", [[], [7], [0] * 500, [5, 2**32 - 1, 5, 0], list(range(3000)), [1] * 99 + [50_000]])
 def test_blocks_unpack_to_what_was_packed(ids):
     packed = token_files.pack_blocks(np.array(ids, dtype="<u4"), 256)
