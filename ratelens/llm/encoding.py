@@ -16,6 +16,7 @@ import zlib
 from array import array
 from functools import lru_cache
 from itertools import chain
+from weakref import WeakKeyDictionary
 
 import numpy as np
 from pyspark import Broadcast
@@ -142,14 +143,19 @@ class IdMemory(WordMemory):
         return [np.frombuffer(b"".join(map(ids_of, p)) if type(p) is list else self.known.encode(p), dtype="<u4") for p in self.split(texts)]
 
 
-@lru_cache(maxsize=2)
-def _id_memory(text: str) -> IdMemory:
-    return IdMemory(load_tokenizer(text))
+_id_memories: WeakKeyDictionary[Broadcast, IdMemory] = WeakKeyDictionary()
 
 
 def id_memory(shared: Broadcast) -> IdMemory:
-    """This worker process's id memory for a shared tokenizer."""
-    return _id_memory(shared.value)
+    """This worker process's id memory for a shared tokenizer.
+
+    Tasks that use the same broadcast share it. Spark takes the broadcast from a worker
+    whose next task has no use for it, and the memory, which can take hundreds of MB, goes with it.
+    """
+    memory = _id_memories.get(shared)
+    if memory is None:
+        memory = _id_memories[shared] = IdMemory(load_tokenizer(shared.value))
+    return memory
 
 
 def ids_crc32(ids: np.ndarray) -> int:

@@ -1,9 +1,11 @@
 """Corpus operators against brute-force versions over small made-up tables with odd rows."""
 
+import gc
 import hashlib
 import os
 import random
 import re
+import weakref
 import zlib
 from collections import Counter
 
@@ -140,6 +142,15 @@ def test_tokens_equal_the_library(spark, docs, rows, none):
     assert token_files.read_token_files(spark, empty).count() == 0
 
 
+def test_known_words_go_with_their_tokenizer(spark):
+    shared = encoding.share_tokenizer(spark, vocabulary("byte_bpe_50k.json"))
+    memory = weakref.ref(encoding.id_memory(shared))
+    assert encoding.id_memory(shared) is memory()
+    del shared
+    gc.collect()
+    assert memory() is None
+
+
 def test_frequent_words_are_encoded_once():
     from tokenizers import Tokenizer
 
